@@ -29,5 +29,5 @@ def write_and_read_parquet(spark: SparkSession, df: DataFrame, path: str, partit
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    out = spark.read.parquet(path)
-    return out.select(*df.columns)
+    # The declared schema keeps partition columns at their written type.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -278,7 +278,7 @@ def number_lines(df: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ retention
 
-def _future_by_tag(plan: RetentionPlan) -> DataFrame:
+def future_by_tag(plan: RetentionPlan) -> DataFrame:
     """Per tag with future rows: row count, rows with transactions, summed
     transactions and tolls. Lets label statistics weight each customer by
     its number of future rows instead of materialising the join."""
@@ -294,10 +294,10 @@ def _future_by_tag(plan: RetentionPlan) -> DataFrame:
     )
 
 
-def _weighted_pairs(plan: RetentionPlan) -> DataFrame:
+def weighted_pairs(plan: RetentionPlan) -> DataFrame:
     """Summary pairs with `rows` (attribute rows after the future join) and
     `retained` (those with future transactions)."""
-    fut = _future_by_tag(plan)
+    fut = future_by_tag(plan)
     return plan.banded.join(fut, "Tag_ID", "left").withColumns(
         {
             "rows": F.greatest(F.coalesce(F.col("f_rows"), F.lit(0)), F.lit(1)).cast("long"),
@@ -325,7 +325,7 @@ def retention_by_usage_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and retained customers per usage band."""
     plan = retention_plan(spark, data_dir)
     return (
-        _weighted_pairs(plan)
+        weighted_pairs(plan)
         .groupBy("Avg_Monthly_Txn_Bin")
         .agg(F.sum("rows").alias("Customers"), F.sum("retained").alias("Retained"))
         .withColumn("Retention_Rate", F.col("Retained") / F.col("Customers"))
@@ -343,7 +343,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("Cohort", F.when(F.col("fsm") < F.lit(first), F.lit("before")).otherwise(F.col("fsm")))
     )
     return (
-        _weighted_pairs(plan)
+        weighted_pairs(plan)
         .join(cohorts.select("Tag_ID", "Cohort"), "Tag_ID", "left")
         .groupBy("Cohort")
         .agg(F.sum("rows").alias("Customers"), F.sum("retained").alias("Retained"))
@@ -354,7 +354,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention rate per value of each of the five segment attributes."""
     plan = retention_plan(spark, data_dir)
-    pairs = _weighted_pairs(plan).join(
+    pairs = weighted_pairs(plan).join(
         plan.attribute_base.select("Tag_ID", "Vehicle_Type", "Txn_Growth_Bin"), ["Tag_ID", "Vehicle_Type"]
     )
     stacked = pairs.select(
@@ -390,7 +390,7 @@ def _last_months(plan: RetentionPlan) -> DataFrame:
 def churned_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with history and no future transactions, with their bands."""
     plan = retention_plan(spark, data_dir)
-    fut = _future_by_tag(plan)
+    fut = future_by_tag(plan)
     return (
         plan.attribute_base.join(fut, "Tag_ID", "left")
         .where(F.coalesce(F.col("f_pos"), F.lit(0)) == 0)
@@ -411,7 +411,7 @@ def churned_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def reactivated_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers idle in the recent month who transacted in the future month."""
     plan = retention_plan(spark, data_dir)
-    fut = _future_by_tag(plan)
+    fut = future_by_tag(plan)
     rec = (
         plan.recent.where(F.col("Tag_ID").isNotNull())
         .groupBy("Tag_ID")
@@ -431,7 +431,7 @@ def revenue_at_risk_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per usage band: customers, churned customers and their history and
     recent-month tolls."""
     plan = retention_plan(spark, data_dir)
-    fut = _future_by_tag(plan)
+    fut = future_by_tag(plan)
     recent_pair = (
         plan.history.where(F.col("Month") == plan.months.recent)
         .where(F.col("Tag_ID").isNotNull() & F.col("Vehicle_Type").isNotNull())
@@ -473,7 +473,7 @@ def _recent_weights(plan: RetentionPlan) -> DataFrame:
     )
 
 
-def _weighted_attributes(plan: RetentionPlan) -> DataFrame:
+def weighted_attributes(plan: RetentionPlan) -> DataFrame:
     """Flagged rows with `w`, the number of attribute rows each becomes after
     the recent-month join (one per recent row of the tag, at least one)."""
     return plan.flagged.join(_recent_weights(plan), "Tag_ID", "left").withColumn(
@@ -485,7 +485,7 @@ def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute rows, retained rows and rows per split, per segment."""
     plan = retention_plan(spark, data_dir)
     w = F.col("w")
-    return _weighted_attributes(plan).groupBy(*SEGMENT_COLUMNS).agg(
+    return weighted_attributes(plan).groupBy(*SEGMENT_COLUMNS).agg(
         F.sum(w).alias("Rows"),
         F.coalesce(F.sum(F.when(F.col("Retained") == "YES", w)), F.lit(0)).cast("long").alias("Retained"),
         F.coalesce(F.sum(F.when(F.col("Train_Test_Flag") == "TRAIN", w)), F.lit(0)).cast("long").alias("Train_Rows"),

@@ -24,9 +24,11 @@ class MonthCatalog:
     """The delivered months in calendar order; index 0 is the earliest."""
 
     months: tuple
+    # A catalog used only to stamp rows may hold a single month.
+    require_history: bool = True
 
     def __post_init__(self):
-        if len(self.months) < 2:
+        if self.require_history and len(self.months) < 2:
             raise ValueError(
                 f"at least two months are needed (history and future); got {list(self.months)}"
             )
@@ -72,6 +74,12 @@ def month_catalog_from_names(names: DataFrame, name_col: str = "source_file") ->
     return MonthCatalog(tuple(months))
 
 
+def month_catalog_from_months(df: DataFrame, col: str = "Month") -> MonthCatalog:
+    """Catalog of the distinct values of a `yyyyMM` column."""
+    months = sorted(r[0] for r in df.select(F.col(col).cast("string")).distinct().collect())
+    return MonthCatalog(tuple(months))
+
+
 def month_catalog(usage: DataFrame, extra_names: DataFrame | None = None) -> MonthCatalog:
     """Month catalog of the extract rows, optionally also counting the files of
     a delivery log (`file_name`), so a month delivered only as header-only

@@ -58,9 +58,34 @@ def compare(spark_df, sql: str, data_dir: str, places: int = 6):
     a, b = normalise(srows, places), normalise(drows, places)
     if a == b:
         return True, f"{sum(a.values())} rows match"
+    if _close(list((a - b).elements()), list((b - a).elements())):
+        return True, f"{sum(a.values())} rows match within tolerance"
     only_s = list((a - b).items())[:5]
     only_d = list((b - a).items())[:5]
     return False, (
         f"spark {sum(a.values())} rows, duckdb {sum(b.values())} rows\n"
         f"only spark: {only_s}\nonly duckdb: {only_d}"
     )
+
+
+def _key(row):
+    return tuple(
+        ("f", round(v, 3)) if isinstance(v, float) else ("v", repr(v)) for v in row
+    )
+
+
+def _close(xs, ys, tol=2e-6):
+    """Whether two lists of normalised rows pair up with floats within tol
+    (values sitting on a rounding edge round differently in two engines)."""
+    if len(xs) != len(ys):
+        return False
+    for x, y in zip(sorted(xs, key=_key), sorted(ys, key=_key)):
+        if len(x) != len(y):
+            return False
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                if abs(u - v) > tol * max(1.0, abs(u)):
+                    return False
+            elif u != v:
+                return False
+    return True
