@@ -160,7 +160,7 @@ class RetentionConfig:
     first_seen_formats: tuple = FIRST_SEEN_FORMATS
     # Output rows one task should produce at most in a fan-out join before
     # the hot key is spread over several tasks.
-    fanout_rows_per_task: int = 2_000_000
+    fanout_rows_per_task: int = 250_000
     extra: dict = field(default_factory=dict, hash=False, compare=False)
 
 

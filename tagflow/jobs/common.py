@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tagflow.config import DEFAULT_CONFIG, RetentionConfig
-from tagflow.plans.retention import RetentionPlan, plan_from_usage
+from tagflow.plans.retention import RetentionPlan
 from tagflow.sources import sinks
-from tagflow.sources.tables import read_usage
+from tagflow.sources.panel_store import staged_panel
 
 
 def retention_plan(spark: SparkSession, data_dir: str, config: RetentionConfig = DEFAULT_CONFIG) -> RetentionPlan:
-    """Plan of one retention run over the stored extract rows in `data_dir`."""
-    return plan_from_usage(read_usage(spark, data_dir), config)
+    """Plan of one retention run over the stored extract rows in `data_dir`,
+    reading the staged panel."""
+    panel, months = staged_panel(spark, data_dir, config)
+    return RetentionPlan(panel, months, config)
 
 
 def write_and_read_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

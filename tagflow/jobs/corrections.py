@@ -18,6 +18,7 @@ from tagflow.operators import panel as P
 from tagflow.operators.summary import customer_summary as summarise
 from tagflow.operators.summary import with_bands
 from tagflow.sources import sinks
+from tagflow.sources.panel_store import staged_panel
 from tagflow.sources.tables import read_restatements, read_usage
 
 KEY = ["Tag_ID", "Month", "Vehicle_Type"]
@@ -57,9 +58,7 @@ def unmatched_corrections(panel: DataFrame, corrections: DataFrame) -> DataFrame
 def restatement_merge(spark: SparkSession, data_dir: str, config: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
     """Write the corrected panel as a new table version, with a list of
     corrections that matched nothing; return the corrected panel."""
-    usage = read_usage(spark, data_dir)
-    months = P.month_catalog(usage)
-    panel = P.stamp_panel(usage, months, config)
+    panel, months = staged_panel(spark, data_dir, config)
     corrections = read_restatements(spark, data_dir)
     run = sinks.new_run_dir(spark, "restated")
     unmatched_corrections(panel, corrections).write.mode("overwrite").parquet(f"{run}/unmatched")
@@ -88,9 +87,7 @@ def _impact_side(panel: DataFrame, months: P.MonthCatalog, suffix: str) -> DataF
 def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose history totals, usage band or future transactions
     change when the corrections are applied."""
-    usage = read_usage(spark, data_dir)
-    months = P.month_catalog(usage)
-    before = P.stamp_panel(usage, months)
+    before, months = staged_panel(spark, data_dir)
     after = apply_corrections(before, read_restatements(spark, data_dir))
     df = _impact_side(before, months, "Before").join(
         _impact_side(after, months, "After"), ["Tag_ID", "Vehicle_Type"], "full"

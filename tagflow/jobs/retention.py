@@ -18,16 +18,18 @@ from tagflow.operators import panel as P
 from tagflow.operators.summary import SUMMARY_COLUMNS, money
 from tagflow.plans.retention import RetentionPlan
 from tagflow.sources import sinks
+from tagflow.sources.panel_store import staged_panel
 
 
 # ---------------------------------------------------------------- panel
 
 def monthly_panel_load(spark: SparkSession, data_dir: str, config: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The customer-month panel, written as a Parquet table partitioned by
-    Month and read back."""
-    plan = retention_plan(spark, data_dir, config)
-    path = sinks.new_run_dir(spark, "panel")
-    return write_and_read_parquet(spark, plan.panel, path, partition_by=["Month"]).select(*PANEL_COLUMNS)
+    """The customer-month panel: extract rows bound by column name, stamped
+    with month, month index, first-seen month and new-customer flag, and
+    written as a Parquet table partitioned by Month (see
+    `tagflow.sources.panel_store`), which is returned."""
+    panel, _ = staged_panel(spark, data_dir, config)
+    return panel
 
 
 def history_panel_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -556,13 +558,8 @@ def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str, config: Reten
     The panel is staged once as Parquet (partitioned by Month) in the shared
     folder, so the five outputs read it instead of re-parsing the extracts,
     and a lost executor recomputes from the staged table."""
-    from tagflow.sources.tables import read_usage
-
-    usage = read_usage(spark, data_dir)
-    months = P.month_catalog(usage)
-    panel = sinks.stage(P.stamp_panel(usage, months, config), spark, "panel-stage", partition_by=["Month"])
-    plan = RetentionPlan(panel.select(*PANEL_COLUMNS), months, config)
-    return _write_outputs(spark, plan, out_dir)
+    panel, months = staged_panel(spark, data_dir, config)
+    return _write_outputs(spark, RetentionPlan(panel, months, config), out_dir)
 
 
 def retention_outputs_run(spark: SparkSession, data_dir: str) -> DataFrame:

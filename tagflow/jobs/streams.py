@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tagflow.config import PANEL_COLUMNS
 from tagflow.jobs.corrections import apply_corrections
-from tagflow.operators import panel as P
 from tagflow.sources import sinks
-from tagflow.sources.tables import read_extract_log, read_usage
+from tagflow.sources.panel_store import staged_panel
+from tagflow.sources.tables import read_extract_log
 from tagflow.streaming import usage as SU
 from tagflow.streaming.changelog import changelog_sink, read_latest, run_available
 
@@ -111,11 +111,9 @@ def restatement_upsert_sink(spark: SparkSession, base: str, store: str, panel_ta
 
 def streaming_restatement_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrections read as a stream and upserted into the stored panel."""
-    usage = read_usage(spark, data_dir)
-    months = P.month_catalog(usage)
+    panel, _ = staged_panel(spark, data_dir)
     run = sinks.new_run_dir(spark, "stream-restatements")
     base, store, table = f"{run}/original", f"{run}/corrections", f"{run}/panel"
-    panel = P.stamp_panel(usage, months)
     panel.write.partitionBy("Month").parquet(base)
     spark.read.parquet(base).withColumns(
         {"Restated": F.lit(False), "Restatement_Id": F.lit(None).cast("long")}

@@ -64,14 +64,18 @@ def month_catalog_from_names(names: DataFrame, name_col: str = "source_file") ->
     Runs one aggregation; only the distinct months and at most a few bad
     names reach the driver.
     """
-    stamped = names.select(F.col(name_col).alias("name")).distinct().select(
-        "name", month_from_file_name(F.col("name")).alias("Month")
+    # One aggregation: a row per month, plus one (Month null) carrying an
+    # example of a name that does not parse.
+    rows = (
+        names.select(F.col(name_col).alias("name"))
+        .groupBy(month_from_file_name(F.col("name")).alias("Month"))
+        .agg(F.min("name").alias("example"))
+        .collect()
     )
-    bad = [r["name"] for r in stamped.where(F.col("Month").isNull()).limit(5).collect()]
+    bad = [r["example"] for r in rows if r["Month"] is None]
     if bad:
-        raise ValueError(f"extract file names without a year-month token: {bad}")
-    months = sorted(r["Month"] for r in stamped.select("Month").distinct().collect())
-    return MonthCatalog(tuple(months))
+        raise ValueError(f"extract file name without a year-month token: {bad[0]}")
+    return MonthCatalog(tuple(sorted(r["Month"] for r in rows)))
 
 
 def month_catalog_from_months(df: DataFrame, col: str = "Month") -> MonthCatalog:

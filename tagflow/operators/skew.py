@@ -25,7 +25,7 @@ def fanout_join(
     right: DataFrame,
     key: str,
     how: str = "left",
-    rows_per_task: int = 2_000_000,
+    rows_per_task: int = 250_000,
 ) -> DataFrame:
     """`left.join(right, key, how)` for how in ('inner', 'left'), with hot
     keys spread over several tasks.

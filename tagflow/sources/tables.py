@@ -23,9 +23,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A large table is read in many splits and is returned unchanged. A small
+    table stored as one unsplittable row group would otherwise run all of its
+    row-level work (date and file-name parsing) in a single task; a
+    round-robin repartition of its few rows puts every core to work."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stacked monthly extract rows."""
-    return read_table(spark, data_dir, USAGE_TABLE)
+    return spread_small_scan(read_table(spark, data_dir, USAGE_TABLE))
 
 
 def read_extract_log(spark: SparkSession, data_dir: str) -> DataFrame:
