@@ -36,11 +36,19 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     return path
 
 
+# Reading maps an unquoted empty field (a written null) to this marker and
+# then to null, and a quoted empty field ("") to the empty string, so nulls
+# and empty text stay apart. The marker holds NUL characters, which
+# attribute text never carries.
+_READ_NULL_MARKER = "\u0000null\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read text written by `write_csv` back with a declared schema."""
     reader = spark.read.schema(schema)
     for k, v in CSV_OPTIONS.items():
         reader = reader.option(k, v)
+    reader = reader.option("nullValue", _READ_NULL_MARKER).option("emptyValue", "")
     return reader.option("mode", "FAILFAST").option("enforceSchema", "false").csv(path)
 
 
