@@ -20,8 +20,8 @@ def month_from_file_name(name: Column) -> Column:
     name does not follow the extract naming scheme."""
     year = F.regexp_extract(name, FILE_MONTH_PATTERN, 1)
     month = F.regexp_extract(name, FILE_MONTH_PATTERN, 2)
-    ok = (year != "") & (month.cast("int").between(1, 12))
-    return F.when(ok, (year.cast("int") * 100 + month.cast("int")).cast("string"))
+    ok = (year != "") & (month.try_cast("int").between(1, 12))
+    return F.when(ok, (year.try_cast("int") * 100 + month.try_cast("int")).cast("string"))
 
 
 def period_text_from_file_name(name: Column) -> Column:
