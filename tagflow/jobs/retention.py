@@ -553,7 +553,7 @@ def segment_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str, config: RetentionConfig = DEFAULT_CONFIG) -> dict:
-    """E4: the whole monthly job, extracts to five CSV outputs in `out_dir`.
+    """The whole monthly job, extracts to five CSV outputs in `out_dir`.
 
     The panel is staged once as Parquet (partitioned by Month) in the shared
     folder, so the five outputs read it instead of re-parsing the extracts,

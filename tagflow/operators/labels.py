@@ -1,4 +1,4 @@
-"""Next-month outcome of each customer (J6, J7, F11, D1)."""
+"""Next-month outcome of each customer."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ def attach_month(
 ) -> DataFrame:
     """Left-join a month slice on Tag_ID alone: one output row per matching
     row of that month (repeats kept), one row with zeros when none. Costs
-    come out as double, missing counts and costs as 0 (F11)."""
+    come out as double, missing counts and costs as 0."""
     slice_ = month_rows.where(F.col("Tag_ID").isNotNull()).select(
         "Tag_ID", f"Txn_Cost_{suffix}", f"Txn_Count_{suffix}"
     )

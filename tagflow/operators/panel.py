@@ -110,7 +110,7 @@ def stamp_panel(
     config: RetentionConfig = DEFAULT_CONFIG,
     keep: tuple = (),
 ) -> DataFrame:
-    """The 20-column panel from raw extract rows (S3, S4, F1, F2, F3).
+    """The 20-column panel from raw extract rows.
 
     Repeated rows stay. `keep` names extra raw columns to carry along after
     the panel columns (for example `source_file`).
@@ -133,7 +133,7 @@ def stamp_panel(
 
 
 def history_slice(panel: DataFrame, months: MonthCatalog) -> DataFrame:
-    """P1: every month but the last."""
+    """Every month but the last."""
     return panel.where(F.col("Month").isin(list(months.history)))
 
 
@@ -152,17 +152,17 @@ def month_slice(panel: DataFrame, month: str, suffix: str, keep_null_tag: bool =
 
 
 def future_slice(panel: DataFrame, months: MonthCatalog) -> DataFrame:
-    """P2: the last month's rows."""
+    """The last month's rows."""
     return month_slice(panel, months.future, "Future")
 
 
 def recent_slice(panel: DataFrame, months: MonthCatalog) -> DataFrame:
-    """P3: the next-to-last month's rows."""
+    """The next-to-last month's rows."""
     return month_slice(panel, months.recent, "Recent")
 
 
 def first_rows_per_customer(history: DataFrame, k: int = 3) -> DataFrame:
-    """O2: each (Tag_ID, Vehicle_Type) pair's first k history rows by month.
+    """Each (Tag_ID, Vehicle_Type) pair's first k history rows by month.
 
     Spark plans this as a per-group limit before the window, so a customer
     with many rows never has more than k of them sorted.

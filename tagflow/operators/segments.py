@@ -1,5 +1,5 @@
 """Customer segments: distinct combinations of the five segment attributes
-(A6, W4) and incremental numbering of new segments."""
+and incremental numbering of new segments."""
 
 from __future__ import annotations
 
@@ -14,12 +14,12 @@ def _segment_order():
 
 
 def distinct_segments(attributes: DataFrame) -> DataFrame:
-    """A6: observed combinations of the five attributes, nulls equal."""
+    """Observed combinations of the five attributes, nulls equal."""
     return attributes.select(*SEGMENT_COLUMNS).distinct()
 
 
 def segment_ids(segments: DataFrame, start: int = 0, col: str = "Seg_ID") -> DataFrame:
-    """W4: number segments densely from `start` in attribute order, nulls last.
+    """Number segments densely from `start` in attribute order, nulls last.
 
     The window has no partition key, but it runs over the distinct segment
     table, whose size is bounded by the combinations of bands, month counts
@@ -30,7 +30,7 @@ def segment_ids(segments: DataFrame, start: int = 0, col: str = "Seg_ID") -> Dat
 
 
 def segment_catalog(attributes: DataFrame) -> DataFrame:
-    """E3: distinct segments with dense ids."""
+    """Distinct segments with dense ids."""
     return segment_ids(distinct_segments(attributes)).select(*SEGMENT_COLUMNS, "Seg_ID")
 
 

@@ -1,4 +1,4 @@
-"""Exact, reproducible train/test split (O3, U2).
+"""Exact, reproducible train/test split.
 
 Exactly ceil(share * n) rows are flagged TEST. Each row gets a seeded 64-bit
 hash of its content; rows are ordered by (bucket of the hash, hash, content)
@@ -64,6 +64,6 @@ def test_rows(n: int, test_share: float = 0.2) -> int:
 
 
 def union_splits(train: DataFrame, test: DataFrame) -> DataFrame:
-    """U2: stack flagged train and test rows by column name."""
+    """Stack flagged train and test rows by column name."""
     return train.unionByName(test)
 

@@ -1,4 +1,4 @@
-"""Per-customer history summary and usage/peak bands (A1, F4-F7).
+"""Per-customer history summary and usage/peak bands.
 
 A customer is a (Tag_ID, Vehicle_Type) pair. The summary is one grouped
 aggregation; Spark aggregates partially before the shuffle, so a tag with a
@@ -49,7 +49,7 @@ def _zero_sum(col: str):
 
 
 def customer_summary(history: DataFrame) -> DataFrame:
-    """A1: totals and row count per (Tag_ID, Vehicle_Type), keys non-null.
+    """Totals and row count per (Tag_ID, Vehicle_Type), keys non-null.
 
     Costs stay decimal, so the sums do not depend on row order; callers cast
     to double for output. `Months_Showed_Up` counts rows, not distinct months.
@@ -66,7 +66,7 @@ def customer_summary(history: DataFrame) -> DataFrame:
 
 
 def with_bands(summary: DataFrame, config: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """F4-F7: average monthly transactions, peak share and their bands."""
+    """Average monthly transactions, peak share and their bands."""
     avg = F.try_divide(F.col("Total_Txn").cast("double"), F.col("Months_Showed_Up").cast("double"))
     perc = F.try_divide(F.col("Total_Peak_Txns").cast("double"), F.col("Total_Txn").cast("double"))
     return summary.withColumns({"Avg_Txns": avg, "Perc_Peak": perc}).withColumns(

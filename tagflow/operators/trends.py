@@ -1,5 +1,4 @@
-"""Seasonality, active-month rank, shares and growth slopes (W1-W3, A2-A5,
-F9, F10, J1-J4, P4).
+"""Seasonality, active-month rank, shares and growth slopes.
 
 The customer-month detail joins each history row to every summary pair of
 its tag, so a tag with two vehicle types has each history row twice. All
@@ -37,7 +36,7 @@ def monthly_totals(history: DataFrame) -> DataFrame:
 
 
 def seasonality_index(totals: DataFrame) -> DataFrame:
-    """W2: each month's share of all history transactions.
+    """Each month's share of all history transactions.
 
     The window spans the month table only, one row per calendar month.
     """
@@ -53,7 +52,7 @@ def month_seasonality(history: DataFrame) -> DataFrame:
 
 
 def _adjusted(seasonality_col: str = "Seasonality"):
-    """Txn_Count / Seasonality; null when either is null or the share is 0."""
+    """Txn_Count / Seasonality; null when either is null or the share is 0."""
     return F.try_divide(F.col("Txn_Count").cast("double"), F.col(seasonality_col))
 
 
@@ -145,7 +144,7 @@ def tag_month_trends(tm: DataFrame, pairs: DataFrame, config: RetentionConfig =
 
 def tag_trends(tmt: DataFrame) -> DataFrame:
     """One row per tag with detail rows: adjusted total, detail row count and
-    both slopes (A3, A4, A5)."""
+    both slopes."""
     return tmt.groupBy("Tag_ID").agg(
         F.first("Total_Txn_Count_Adj").alias("Total_Txn_Count_Adj"),
         F.first("Detail_Rows").alias("Detail_Rows"),
@@ -245,5 +244,5 @@ def detail_columns(detail: DataFrame) -> DataFrame:
 
 
 def trend_eligible(detail: DataFrame, config: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """P4: detail rows whose joined pair has enough history rows for a trend."""
+    """Detail rows whose joined pair has enough history rows for a trend."""
     return detail.where(F.col("Months_Showed_Up") >= config.min_trend_months)

@@ -1,4 +1,4 @@
-"""The retention pipelines (E1-E3): customer attributes, customer-month detail
+"""The retention pipelines: customer attributes, customer-month detail
 and the segment catalog, as lazy DataFrame plans over the panel.
 
 `RetentionPlan` holds the shared intermediate frames of one run, so the
@@ -72,7 +72,7 @@ class RetentionPlan:
 
     @cached_property
     def detail(self) -> DataFrame:
-        """E2: the 43-column customer-month detail."""
+        """The 43-column customer-month detail."""
         info = TR.tag_info(self.tag_months, self.pairs)
         return TR.detail_columns(TR.detail_rows(self.history, info, self.seasonality))
 
@@ -120,12 +120,12 @@ class RetentionPlan:
 
     @cached_property
     def attributes(self) -> DataFrame:
-        """E1: the 15-column customer table."""
+        """The 15-column customer table."""
         return self.attributes_from(self.flagged)
 
     @cached_property
     def segments(self) -> DataFrame:
-        """E3: distinct segments. The future and recent joins only repeat
+        """Distinct segments. The future and recent joins only repeat
         attribute rows, so the segments come from the pairs before them."""
         return segment_catalog(self.attribute_base)
 
