@@ -15,7 +15,8 @@ def _landing(spark):
     rows = []
     for i, m in enumerate(["201609", "201610", "201611"]):
         for t in range(6):
-            rows.append(usage_row(f"T{t}", m, "Car", t + i, 1, t))
+            # every tag first seen in the first month: only those rows are new
+            rows.append(usage_row(f"T{t}", m, "Car", t + i, 1, t, first_seen="2016-09-03 08:00:00"))
     rows.append(dict(rows[0]))  # a row delivered twice
     df = usage_df(spark, rows)
     folder = tempfile.mkdtemp()
