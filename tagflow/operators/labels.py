@@ -10,7 +10,7 @@ from tagflow.operators.skew import fanout_join
 
 
 def retention_label(future_count: Column) -> Column:
-    """D1: 'NO' when the filled future transaction count is at most 0."""
+    """'NO' when the filled future transaction count is at most 0."""
     return F.when(F.coalesce(future_count, F.lit(0)) <= 0, F.lit("NO")).otherwise(F.lit("YES"))
 
 
@@ -40,11 +40,11 @@ def attach_month(
 
 
 def attach_future(customers: DataFrame, future: DataFrame, config: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """J6 + F11 + D1: future-month outcome and the Retained label."""
+    """Future-month outcome and the Retained label."""
     out = attach_month(customers, future, "Future", config)
     return out.withColumn("Retained", retention_label(F.col("Txn_Count_Future")))
 
 
 def attach_recent(customers: DataFrame, recent: DataFrame, config: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """J7 + F11: recent-month transactions and tolls."""
+    """Recent-month transactions and tolls."""
     return attach_month(customers, recent, "Recent", config)

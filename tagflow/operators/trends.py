@@ -29,7 +29,7 @@ from tagflow.operators.summary import SUMMARY_COLUMNS
 
 
 def monthly_totals(history: DataFrame) -> DataFrame:
-    """A2: `Total_Month_Txn` per history month, all rows counted."""
+    """`Total_Month_Txn` per history month, all rows counted."""
     return history.groupBy("Month").agg(
         F.coalesce(F.sum("Txn_Count"), F.lit(0).cast("long")).alias("Total_Month_Txn")
     )
@@ -167,7 +167,7 @@ def tag_info(tmt: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def detail_rows(history: DataFrame, info: DataFrame, seasonality: DataFrame) -> DataFrame:
-    """J1-J4, W1, W3, F9, F10: every history row of a tag with summary pairs,
+    """Every history row of a tag with summary pairs,
     once per pair, with rank, seasonality, shares and the tag's slopes.
 
     The raw rows meet the per-tag results in a single equi-join on Tag_ID
