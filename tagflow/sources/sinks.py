@@ -27,14 +27,30 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", compression: str = "gzip") -> str:
+# Session setting that picks the codec of written text; gzip when unset.
+COMPRESSION_CONF = "spark.tagflow.csv.compression"
+
+
+def csv_compression(spark: SparkSession) -> str:
+    """The codec for written text: the session's `spark.tagflow.csv.compression`,
+    else gzip.
+
+    gzip part files (`part-*.csv.gz`) open in any CSV tool; customer tables
+    repeat most values, so they take about a sixth of the plain bytes. lz4
+    (`part-*.csv.lz4`, Hadoop block framing) compresses about 2.5 times
+    faster and reads back about twice as fast at roughly twice gzip's size,
+    the better choice where only Spark or Hadoop tools read the output.
+    "none" writes plain files."""
+    return spark.conf.get(COMPRESSION_CONF, "gzip") or "gzip"
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None) -> str:
     """Write `df` as comma-separated text with a header.
 
-    Part files are gzip-compressed by default (`part-*.csv.gz`, readable by
-    any CSV tool): customer tables repeat most values, so this writes about a
-    fifth of the bytes, and writing and reading back are faster than plain
-    text once storage is the bottleneck. Pass "none" for plain files."""
-    writer = df.write.mode(mode).option("compression", compression)
+    The codec is `compression` when given, else the session's setting (see
+    `csv_compression`)."""
+    codec = compression or csv_compression(df.sparkSession)
+    writer = df.write.mode(mode).option("compression", codec)
     for k, v in CSV_OPTIONS.items():
         writer = writer.option(k, v)
     writer.csv(path)

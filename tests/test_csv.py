@@ -9,6 +9,7 @@ from tagflow.config import ATTRIBUTE_COLUMNS
 from tagflow.jobs.common import write_and_read_csv
 from tagflow.operators import panel as P
 from tagflow.sources.csv_extracts import file_names, scan_monthly_csv
+from tagflow.sources.sinks import COMPRESSION_CONF
 
 HEADER = (
     "Tag_ID,First_Seen,Last_Seen,Txn_Count,Txn_Cost,Workday_Txn_Count,Workday_Txn_Cost,Peak_Txn_Count,"
@@ -54,7 +55,8 @@ def test_missing_column_fails(spark):
         scan_monthly_csv(spark, folder)
 
 
-def test_attribute_round_trip(spark):
+@pytest.mark.parametrize("codec", [None, "lz4", "none"])
+def test_attribute_round_trip(spark, codec):
     # Made-up rows with awkward text: commas, quotes, spaces, empty and null.
     rows = [
         ("0001", "1: Very Low", None, 3, 10, 1.5, " Car", -999.0, "1:Fast Decline", 0.0, 0, "NO", "TRAIN", 2.25, 1),
@@ -67,5 +69,16 @@ def test_attribute_round_trip(spark):
     )
     df = spark.createDataFrame(rows, schema)
     assert tuple(df.columns) == ATTRIBUTE_COLUMNS
-    back = write_and_read_csv(spark, df, os.path.join(tempfile.mkdtemp(), "out"))
-    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    if codec is None:
+        spark.conf.unset(COMPRESSION_CONF)
+    else:
+        spark.conf.set(COMPRESSION_CONF, codec)
+    try:
+        out = os.path.join(tempfile.mkdtemp(), "out")
+        back = write_and_read_csv(spark, df, out)
+        assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    finally:
+        spark.conf.unset(COMPRESSION_CONF)
+    suffix = {None: ".csv.gz", "lz4": ".csv.lz4", "none": ".csv"}[codec]
+    parts = [f for f in os.listdir(out) if f.startswith("part-")]
+    assert parts and all(f.endswith(suffix) for f in parts)
