@@ -30,7 +30,7 @@ def with_token_count(docs: DataFrame, vocabulary: str, text_col: str = "text", k
 
 def length_histogram(counted: DataFrame, length_col: str = "n_tokens") -> DataFrame:
     """One row per length that occurs: n_tokens, n_docs, and the sums from that
-    length on, docs_from and tokens_from.
+    length on, docs_from and tokens_from; all_docs and all_tokens are the totals.
 
     An empty table has no rows; a null length counts as 0. The suffix sums run
     over ranges of lengths first and then over the ranges, so no task holds the
@@ -40,12 +40,18 @@ def length_histogram(counted: DataFrame, length_col: str = "n_tokens") -> DataFr
     counts = counts.withColumn("range", F.floor(F.col("n_tokens") / RANGE))
     tokens = F.col("n_docs") * F.col("n_tokens")
     ranges = counts.groupBy("range").agg(F.sum("n_docs").alias("docs"), F.sum(tokens).alias("tokens"))
-    above = Window.orderBy(F.desc("range")).rowsBetween(Window.unboundedPreceding, -1)
+    longest_first = Window.orderBy(F.desc("range"))
+    above = longest_first.rowsBetween(Window.unboundedPreceding, -1)
+    everywhere = longest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     zero = F.lit(0).cast("long")
-    ranges = ranges.select("range", F.coalesce(F.sum("docs").over(above), zero).alias("docs"), F.coalesce(F.sum("tokens").over(above), zero).alias("tokens"))
+    ranges = ranges.select(
+        "range",
+        *[F.coalesce(F.sum(c).over(above), zero).alias(c) for c in ("docs", "tokens")],
+        *[F.sum(c).over(everywhere).alias(f"all_{c}") for c in ("docs", "tokens")],
+    )
     within = Window.partitionBy("range").orderBy(F.desc("n_tokens")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return counts.join(ranges, "range").select(
-        "n_tokens", "n_docs", (F.col("docs") + F.sum("n_docs").over(within)).alias("docs_from"), (F.col("tokens") + F.sum(tokens).over(within)).alias("tokens_from")
+        "n_tokens", "n_docs", (F.col("docs") + F.sum("n_docs").over(within)).alias("docs_from"), (F.col("tokens") + F.sum(tokens).over(within)).alias("tokens_from"), "all_docs", "all_tokens"
     )
 
 
@@ -53,9 +59,8 @@ def limit_report(histogram: DataFrame) -> DataFrame:
     """The histogram with, for each length as the context limit: share_within
     (documents that fit whole) and tokens_within (tokens left when longer
     documents are cut at the limit)."""
-    total = histogram.agg(F.max("docs_from").alias("all_docs"), F.max("tokens_from").alias("all_tokens"))
     longer_docs, longer_tokens = F.col("docs_from") - F.col("n_docs"), F.col("tokens_from") - F.col("n_docs") * F.col("n_tokens")
-    return histogram.join(F.broadcast(total)).select(
+    return histogram.select(
         *histogram.columns,
         (1 - longer_docs / F.col("all_docs")).alias("share_within"),
         (F.col("all_tokens") - longer_tokens + longer_docs * F.col("n_tokens")).alias("tokens_within"),
@@ -64,20 +69,18 @@ def limit_report(histogram: DataFrame) -> DataFrame:
 
 def answer_limits(histogram: DataFrame, limits: list[int]) -> DataFrame:
     """Per limit: documents cut, and tokens left after cutting."""
-    spark = histogram.sparkSession
-    asked = spark.createDataFrame([(int(x),) for x in limits], "context_limit long")
-    longer = F.col("n_tokens") > F.col("context_limit")
+    asked = histogram.withColumn("context_limit", F.explode(F.lit(limits).cast("array<long>")))
+    cut = F.when(F.col("n_tokens") > F.col("context_limit"), F.col("n_docs")).otherwise(0)
     kept = F.col("n_docs") * F.least("n_tokens", "context_limit")
-    return histogram.join(F.broadcast(asked)).groupBy("context_limit").agg(
-        F.coalesce(F.sum(F.when(longer, F.col("n_docs"))), F.lit(0)).alias("docs_cut"), F.sum(kept).alias("tokens_within")
-    )
+    return asked.groupBy("context_limit").agg(F.sum(cut).alias("docs_cut"), F.sum(kept).alias("tokens_within"))
 
 
 def length_quantiles(histogram: DataFrame, shares: list[float]) -> DataFrame:
     """Per share q: the smallest length that at least q of the documents do not
     exceed, exactly."""
-    asked = histogram.sparkSession.createDataFrame([(float(x),) for x in shares], "share double")
-    return limit_report(histogram).join(F.broadcast(asked), F.col("share_within") >= F.col("share") - 1e-12).groupBy("share").agg(F.min("n_tokens").alias("n_tokens"))
+    asked = histogram.withColumn("share", F.explode(F.lit(shares).cast("array<double>")))
+    within = F.col("all_docs") - F.col("docs_from") + F.col("n_docs")
+    return asked.where(within >= F.col("share") * F.col("all_docs")).groupBy("share").agg(F.min("n_tokens").alias("n_tokens"))
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
