@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from conftest import usage_df, usage_row
+from usage_rows import usage_df, usage_row
 from tagflow.functions.bins import growth_bin, peak_bin, usage_bin
 from tagflow.functions.dates import try_parse_first_seen
 from tagflow.functions.periods import month_from_file_name

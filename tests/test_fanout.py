@@ -5,7 +5,7 @@ its attribute rows."""
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import usage_df, usage_row
+from usage_rows import usage_df, usage_row
 from tagflow.operators import panel as P
 from tagflow.plans.retention import RetentionPlan
 

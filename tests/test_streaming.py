@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import usage_df, usage_row
+from usage_rows import usage_df, usage_row
 from tagflow.streaming import usage as SU
 from tagflow.streaming.changelog import changelog_sink, read_latest, run_available
 
