@@ -22,7 +22,7 @@ def _parts(text: Column, pattern: str, groups: int) -> list[Column]:
 
 def _iso(text: Column) -> Column:
     y, mo, d, h, mi, s = _parts(text, _ISO, 6)
-    return F.when(text.rlike(_ISO), F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
+    return F.when(text.rlike(_ISO) & (s < 60), F.try_make_timestamp_ntz(y, mo, d, h, mi, s))
 
 
 def _us_time(text: Column) -> Column:
@@ -86,8 +86,3 @@ def days_after(ts: Column, day: Column) -> Column:
     """Whole days (floor) from midnight UTC of `day` to the instant `ts`."""
     seconds = F.unix_seconds(ts) - F.unix_date(day).cast("long") * 86400
     return F.floor(seconds / 86400).cast("long")
-
-
-def seconds_after(ts: Column, day: Column) -> Column:
-    """Seconds from midnight UTC of `day` to the instant `ts`."""
-    return F.unix_seconds(ts) - F.unix_date(day).cast("long") * 86400

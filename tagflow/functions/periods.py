@@ -10,11 +10,6 @@ from pyspark.sql import functions as F
 FILE_MONTH_PATTERN = r"^[^_/]*_[^_/]*_[^_/]*_([0-9]{4})-([0-9]{1,2})(?![0-9])"
 
 
-def base_name(path: Column) -> Column:
-    """Last path segment of a file path or URI."""
-    return F.regexp_extract(path, r"([^/\\]*)$", 1)
-
-
 def month_from_file_name(name: Column) -> Column:
     """`yyyyMM` text of the year-month a file name denotes, or null when the
     name does not follow the extract naming scheme."""
@@ -24,13 +19,6 @@ def month_from_file_name(name: Column) -> Column:
     return F.when(ok, (year.try_cast("int") * 100 + month.try_cast("int")).cast("string"))
 
 
-def period_text_from_file_name(name: Column) -> Column:
-    """The year-month token as written in the file name (`2016-9`)."""
-    year = F.regexp_extract(name, FILE_MONTH_PATTERN, 1)
-    month = F.regexp_extract(name, FILE_MONTH_PATTERN, 2)
-    return F.when(year != "", F.concat(year, F.lit("-"), month))
-
-
 def month_start(month: Column) -> Column:
     """First day of a `yyyyMM` month as a date."""
     return F.to_date(F.concat(month, F.lit("01")), "yyyyMMdd")

@@ -232,11 +232,18 @@ def revenue_trend_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def in_customer_order(detail: DataFrame) -> DataFrame:
+    """Detail rows in Tag_ID, Month order. The order of rows equal in both is
+    open; sorting them further lets a tag with many rows in a month fill more
+    than one task."""
+    return detail.orderBy("Tag_ID", "Month", F.xxhash64(*detail.columns))
+
+
 def customer_month_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 43-column customer-month detail, written as CSV in Tag_ID, Month
     order and read back."""
     plan = retention_plan(spark, data_dir)
-    out = plan.detail.orderBy("Tag_ID", "Month")
+    out = in_customer_order(plan.detail)
     return write_and_read_csv(spark, out, sinks.new_run_dir(spark, "detail"))
 
 
@@ -248,7 +255,7 @@ def detail_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
     row per file) instead of a single-partition window."""
     plan = retention_plan(spark, data_dir)
     path = sinks.new_run_dir(spark, "detail-sorted")
-    sinks.write_csv(plan.detail.orderBy("Tag_ID", "Month"), path)
+    sinks.write_csv(in_customer_order(plan.detail), path)
     schema = plan.detail.schema
     back = sinks.read_csv(spark, path, schema)
     return number_lines(back).select("Line_No", "Tag_ID", "Month", "Vehicle_Type_x", "Vehicle_Type_y", "Rank")
@@ -256,7 +263,7 @@ def detail_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_lines(df: DataFrame) -> DataFrame:
     """Line_No: 1-based position of each row across the part files of a
-    written output, files in name order, rows in file order.
+    written output, files in order of their part number, rows in file order.
 
     Rows are numbered inside each file (ordered by split start, then read
     order); per-file counts, one row per file, give each file's offset."""
@@ -269,7 +276,8 @@ def number_lines(df: DataFrame) -> DataFrame:
     w_file = Window.partitionBy("__file").orderBy("__block", "__pos")
     files = files.withColumn("__row", F.row_number().over(w_file))
     counts = files.groupBy("__file").agg(F.count(F.lit(1)).alias("__cnt"))
-    order = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    part = F.regexp_extract("__file", r"part-([0-9]+)", 1).cast("long")
+    order = Window.orderBy(part, "__file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.withColumn("__off", F.sum("__cnt").over(order) - F.col("__cnt"))
     return (
         files.join(F.broadcast(offsets), "__file")
@@ -476,10 +484,10 @@ def _recent_weights(plan: RetentionPlan) -> DataFrame:
 
 
 def weighted_attributes(plan: RetentionPlan) -> DataFrame:
-    """Flagged rows with `w`, the number of attribute rows each becomes after
+    """Flagged rows with `w`, the number of attribute rows each stands for after
     the recent-month join (one per recent row of the tag, at least one)."""
-    return plan.flagged.join(_recent_weights(plan), "Tag_ID", "left").withColumn(
-        "w", F.greatest(F.coalesce(F.col("r_rows"), F.lit(0)), F.lit(1)).cast("long")
+    return plan.flagged_copies.join(_recent_weights(plan), "Tag_ID", "left").withColumn(
+        "w", (F.col("copies") * F.greatest(F.coalesce(F.col("r_rows"), F.lit(0)), F.lit(1))).cast("long")
     )
 
 
@@ -532,7 +540,7 @@ def _write_outputs(spark: SparkSession, plan: RetentionPlan, out_dir: str) -> di
     sinks.write_csv(plan.recent, paths["recent"])
     sinks.write_csv(plan.attributes, paths["attributes"])
     sinks.write_csv(plan.segments, paths["segments"])
-    sinks.write_csv(plan.detail.orderBy("Tag_ID", "Month"), paths["detail"])
+    sinks.write_csv(in_customer_order(plan.detail), paths["detail"])
     return paths
 
 
@@ -566,12 +574,11 @@ def retention_outputs_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job and report each written output's rows and columns."""
     out = sinks.new_run_dir(spark, "outputs")
     paths = run_pipeline(spark, data_dir, out)
-    widths = {"future": 4, "recent": 4, "attributes": 15, "segments": 6, "detail": 43}
     rows = []
     for name, path in paths.items():
         # The count runs on the executors; only one number per output returns.
-        n = spark.read.option("header", "true").csv(path).count()
-        rows.append((name, n, widths[name]))
+        written = spark.read.options(**sinks.CSV_OPTIONS).csv(path)
+        rows.append((name, written.count(), len(written.columns)))
     return spark.createDataFrame(rows, "Output string, Rows bigint, Columns int")
 
 

@@ -1,7 +1,8 @@
 """Streaming jobs: the stored extract rows (or corrections) read as a stream,
 run to completion with a checkpoint, and the final result table returned.
 
-A rerun with the same checkpoint resumes where the previous run stopped;
+Progress and results are kept in `run_dir`: a rerun with the same folder takes
+up where the last one stopped. Without one, each call starts anew.
 results are written exactly once (see `tagflow.streaming.changelog`).
 """
 
@@ -19,64 +20,64 @@ from tagflow.streaming import usage as SU
 from tagflow.streaming.changelog import changelog_sink, read_latest, run_available
 
 
-def _aggregate_stream(spark: SparkSession, data_dir: str, name: str, build, keys: list[str]) -> DataFrame:
-    run = sinks.new_run_dir(spark, name)
+def _aggregate_stream(spark: SparkSession, data_dir: str, run_dir: str | None, name: str, build, keys: list[str]) -> DataFrame:
+    run = run_dir or sinks.new_run_dir(spark, name)
     stream = build(SU.read_stream(spark, data_dir, "tag_month_usage"))
     run_available(stream, f"{run}/checkpoint", sink=changelog_sink(f"{run}/result"))
     return read_latest(spark, f"{run}/result", keys)
 
 
-def streaming_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_monthly_totals(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running per-month rows, transactions, tolls and last receipt."""
-    out = _aggregate_stream(spark, data_dir, "stream-monthly-totals", SU.monthly_totals, ["Month"])
+    out = _aggregate_stream(spark, data_dir, run_dir, "stream-monthly-totals", SU.monthly_totals, ["Month"])
     return out.select("Month", "Rows", "Txns", "Tolls", "Last_Received")
 
 
-def streaming_new_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_new_tag_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Live counts of brand-new and active tags per month."""
-    flags = _aggregate_stream(spark, data_dir, "stream-new-tags", SU.tag_month_flags, ["Month", "Tag_ID"])
+    flags = _aggregate_stream(spark, data_dir, run_dir, "stream-new-tags", SU.tag_month_flags, ["Month", "Tag_ID"])
     return SU.new_tag_counts(flags).select("Month", "New_Tags", "Active_Tags")
 
 
-def streaming_placeholder_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_placeholder_monitor(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Placeholder-tag rows per usage month and day of receipt."""
     out = _aggregate_stream(
-        spark, data_dir, "stream-placeholder", SU.placeholder_monitor, ["Month", "Received_Date"]
+        spark, data_dir, run_dir, "stream-placeholder", SU.placeholder_monitor, ["Month", "Received_Date"]
     )
     return out.select("Month", "Received_Date", "Rows", "Placeholder_Rows", "Placeholder_Txns")
 
 
-def streaming_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_file_arrivals(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Rows received so far per delivered file against the declared count."""
-    arrivals = _aggregate_stream(spark, data_dir, "stream-file-arrivals", SU.file_arrivals, ["file_name"])
+    arrivals = _aggregate_stream(spark, data_dir, run_dir, "stream-file-arrivals", SU.file_arrivals, ["file_name"])
     return SU.with_log(arrivals, read_extract_log(spark, data_dir))
 
 
-def streaming_first_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_first_arrivals(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """First month each tag was reported and when that report came in."""
-    out = _aggregate_stream(spark, data_dir, "stream-first-arrivals", SU.first_arrivals, ["Tag_ID"])
+    out = _aggregate_stream(spark, data_dir, run_dir, "stream-first-arrivals", SU.first_arrivals, ["Tag_ID"])
     return out.select("Tag_ID", "First_Month", "First_Received", "Rows")
 
 
-def streaming_on_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_on_time_totals(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Per-month totals closed 45 days after month end; later rows are
     counted as late only."""
-    out = _aggregate_stream(spark, data_dir, "stream-on-time", SU.on_time_totals, ["Month"])
+    out = _aggregate_stream(spark, data_dir, run_dir, "stream-on-time", SU.on_time_totals, ["Month"])
     return out.select("Month", "On_Time_Rows", "Late_Rows", "On_Time_Txns")
 
 
-def streaming_duplicate_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_duplicate_filter(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Arriving rows passed on with exact repeats removed across batches."""
-    run = sinks.new_run_dir(spark, "stream-dedup")
+    run = run_dir or sinks.new_run_dir(spark, "stream-dedup")
     stream = SU.distinct_rows(SU.read_stream(spark, data_dir, "tag_month_usage"))
     run_available(stream, f"{run}/checkpoint", path=f"{run}/rows")
     return spark.read.schema(stream.schema).parquet(f"{run}/rows")
 
 
-def streaming_panel_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_panel_ingest(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Arriving rows appended to a panel table partitioned by Month,
     exactly once."""
-    run = sinks.new_run_dir(spark, "stream-panel")
+    run = run_dir or sinks.new_run_dir(spark, "stream-panel")
     stream = SU.stamp_rows(SU.read_stream(spark, data_dir, "tag_month_usage"))
     run_available(stream, f"{run}/checkpoint", path=f"{run}/panel", partition_by=["Month"])
     out = spark.read.parquet(f"{run}/panel").withColumn("Month", F.col("Month").cast("string"))
@@ -109,15 +110,16 @@ def restatement_upsert_sink(spark: SparkSession, base: str, store: str, panel_ta
     return upsert
 
 
-def streaming_restatement_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_restatement_upserts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Corrections read as a stream and upserted into the stored panel."""
     panel, _ = staged_panel(spark, data_dir)
-    run = sinks.new_run_dir(spark, "stream-restatements")
+    run = run_dir or sinks.new_run_dir(spark, "stream-restatements")
     base, store, table = f"{run}/original", f"{run}/corrections", f"{run}/panel"
-    panel.write.partitionBy("Month").parquet(base)
-    spark.read.parquet(base).withColumns(
-        {"Restated": F.lit(False), "Restatement_Id": F.lit(None).cast("long")}
-    ).write.partitionBy("Month").parquet(table)
+    if not sinks.path_exists(spark, f"{run}/checkpoint"):
+        panel.write.mode("overwrite").partitionBy("Month").parquet(base)
+        spark.read.parquet(base).withColumns(
+            {"Restated": F.lit(False), "Restatement_Id": F.lit(None).cast("long")}
+        ).write.mode("overwrite").partitionBy("Month").parquet(table)
     stream = SU.read_stream(spark, data_dir, "usage_restatements")
     run_available(stream, f"{run}/checkpoint", sink=restatement_upsert_sink(spark, base, store, table), output_mode="append")
     out = spark.read.parquet(table).withColumn("Month", F.col("Month").cast("string"))

@@ -173,12 +173,3 @@ def first_rows_per_customer(history: DataFrame, k: int = 3) -> DataFrame:
         .withColumn("Rank_In_Group", F.row_number().over(w))
         .where(F.col("Rank_In_Group") <= k)
     )
-
-
-def load_panel(spark, data_dir: str, config: RetentionConfig = DEFAULT_CONFIG):
-    """Read the stored extract rows; return (panel, month catalog)."""
-    from tagflow.sources.tables import read_usage
-
-    usage = read_usage(spark, data_dir)
-    months = month_catalog(usage)
-    return stamp_panel(usage, months, config), months

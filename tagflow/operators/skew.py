@@ -1,55 +1,55 @@
 """Equi-joins whose output for a few keys is the product of many rows on both
 sides.
 
-The retention table joins each customer to every row of its tag in the
-future month and then in the recent month. For an ordinary tag that is one
-row; for the placeholder tag of unassigned reads it is a large product.
-Spark would emit the whole product of a key in one task. `fanout_join`
-spreads such a key over several tasks: the left rows of a hot key are dealt
-into salt buckets and the right rows of that key are copied once per bucket,
-so every left row still meets every right row exactly once. Keys whose
-product is small keep a single bucket and are joined as usual.
+The retention table joins each customer to every row of its tag in the future
+month and then in the recent month. For an ordinary tag that is one row; for the
+placeholder tag of unassigned reads it is a large product. Rows that are equal
+are carried as one row with a number of copies and written out again at the end.
+A key with many rows on either side is cut into cells: its left rows are dealt
+into pieces, its right rows too, and every pair of pieces is joined by itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SALTS = "__salts"
-_SALT = "__salt"
-
-
-def fanout_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    how: str = "left",
-    rows_per_task: int = 250_000,
-) -> DataFrame:
-    """`left.join(right, key, how)` for how in ('inner', 'left'), with hot
-    keys spread over several tasks.
-
-    The number of buckets of a key is its expected output rows divided by
-    `rows_per_task`, at most its left row count. Only keys with more than one
-    bucket appear in the bucket table, so its size is bounded by the total
-    output divided by `rows_per_task`; adaptive execution broadcasts it when
-    it is small.
+from tagflow.sources.sinks import stage
+
+COPIES = "copies"
+
+
+def spread_left_join(left: DataFrame, right: DataFrame, key: str, piece_rows: int = 1000) -> DataFrame:
+    """`left.join(right, key, "left")` in which no task gets more than about
+    `piece_rows` rows of one key from each side.
+
+    Both inputs are written to the shared folder first: each is computed once,
+    and the pieces are dealt from stored values, so a repeated task deals them
+    the same way. Rows of one side should differ from each other.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("fanout_join supports inner and left joins")
-    lc = left.groupBy(key).agg(F.count(F.lit(1)).alias("__ln"))
-    rc = right.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__rn"))
-    buckets = F.least(
-        F.col("__ln"), F.ceil(F.col("__ln") * F.col("__rn") / F.lit(float(rows_per_task)))
-    ).cast("int")
-    salts = lc.join(rc, key).select(key, buckets.alias(_SALTS)).where(F.col(_SALTS) > 1)
-
-    left_cols = left.columns
-    left_s = left.join(salts, key, "left").withColumn(
-        _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in left_cols]), F.coalesce(F.col(_SALTS), F.lit(1)))
-    ).drop(_SALTS)
-    right_s = right.join(salts, key, "left").withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1))
-    ).drop(_SALTS)
-    return left_s.join(right_s, [key, _SALT], how).drop(_SALT)
+    spark = left.sparkSession
+    left, right = stage(left, spark, "join-left"), stage(right.where(F.col(key).isNotNull()), spark, "join-right")
+
+    def pieces(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / piece_rows).cast("int").alias(name))
+
+    def numbers(pieces: str) -> Column:
+        return F.sequence(F.lit(0).cast("long"), F.col(pieces).cast("long") - 1)
+
+    # Keys without a right row have no right pieces.
+    shape = pieces(left, "__ls").join(pieces(right, "__rs"), key, "left")
+    dealt = left.join(shape, key, "left")
+    added = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema if f.name != key]
+    alone = dealt.where("__rs IS NULL").select(*left.columns, *added)
+    left_cells = dealt.where("__rs IS NOT NULL").select(
+        *left.columns, F.pmod(F.xxhash64(*left.columns), "__ls").alias("__l"), F.explode(numbers("__rs")).alias("__r")
+    )
+    right_cells = right.join(shape, key).select(
+        *right.columns, F.pmod(F.xxhash64(*right.columns), "__rs").alias("__r"), F.explode(numbers("__ls")).alias("__l")
+    )
+    return left_cells.join(right_cells, [key, "__l", "__r"]).select(*alone.columns).unionByName(alone)
+
+
+def expand_copies(df: DataFrame) -> DataFrame:
+    """Each row as often as its number of copies says."""
+    return df.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col(COPIES)))).drop("__copy", COPIES)

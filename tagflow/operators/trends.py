@@ -241,8 +241,3 @@ def detail_columns(detail: DataFrame) -> DataFrame:
         "Rev_Growth_Slope",
         "Txn_Growth_Slope",
     )
-
-
-def trend_eligible(detail: DataFrame, config: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Detail rows whose joined pair has enough history rows for a trend."""
-    return detail.where(F.col("Months_Showed_Up") >= config.min_trend_months)

@@ -20,8 +20,10 @@ from tagflow.operators import panel as P
 from tagflow.operators import trends as TR
 from tagflow.operators.labels import attach_future, attach_recent
 from tagflow.operators.segments import segment_catalog
+from tagflow.operators.skew import COPIES, expand_copies
 from tagflow.operators.split import train_test_flag
 from tagflow.operators.summary import customer_summary, with_bands
+from tagflow.sources.sinks import stage
 
 
 @dataclass
@@ -87,9 +89,9 @@ class RetentionPlan:
         return base.withColumn("Txn_Growth_Bin", growth_bin(F.col("Txn_Growth_Slope"), self.config))
 
     @cached_property
-    def labelled(self) -> DataFrame:
-        """Attribute rows after the future-month join, with Retained (the n
-        rows the split is drawn from)."""
+    def labelled_copies(self) -> DataFrame:
+        """Attribute rows after the future-month join, with Retained; equal
+        rows as one with their number of copies."""
         base = self.attribute_base.select(
             "Tag_ID",
             "Avg_Monthly_Txn_Bin",
@@ -101,35 +103,42 @@ class RetentionPlan:
             "Txn_Growth_Slope",
             "Txn_Growth_Bin",
         )
-        return attach_future(base, self.future, self.config)
+        return stage(attach_future(base, self.future), base.sparkSession, "labelled")
 
     @cached_property
-    def flagged(self) -> DataFrame:
-        """The 13-column attribute table with Train_Test_Flag."""
+    def labelled(self) -> DataFrame:
+        """The n rows the split is drawn from."""
+        return expand_copies(self.labelled_copies)
+
+    @cached_property
+    def flagged_copies(self) -> DataFrame:
+        """The 13-column attribute table with Train_Test_Flag, and copies."""
         return train_test_flag(
-            self.labelled,
+            self.labelled_copies,
             ["Tag_ID", "Vehicle_Type", "Txn_Count_Future", "Txn_Cost_Future"],
             self.config.test_share,
             self.config.seed,
             self.config.split_buckets,
         )
 
+    @cached_property
+    def flagged(self) -> DataFrame:
+        """The 13-column attribute table with Train_Test_Flag."""
+        return expand_copies(self.flagged_copies)
+
     def attributes_from(self, flagged: DataFrame) -> DataFrame:
         """Add the recent-month columns to a flagged 13-column table."""
-        return attach_recent(flagged, self.recent, self.config).select(*ATTRIBUTE_COLUMNS)
+        if COPIES not in flagged.columns:
+            flagged = flagged.groupBy(*flagged.columns).agg(F.count(F.lit(1)).alias(COPIES))
+        return expand_copies(attach_recent(flagged, self.recent)).select(*ATTRIBUTE_COLUMNS)
 
     @cached_property
     def attributes(self) -> DataFrame:
         """The 15-column customer table."""
-        return self.attributes_from(self.flagged)
+        return self.attributes_from(self.flagged_copies)
 
     @cached_property
     def segments(self) -> DataFrame:
         """Distinct segments. The future and recent joins only repeat
         attribute rows, so the segments come from the pairs before them."""
         return segment_catalog(self.attribute_base)
-
-
-def plan_from_usage(usage: DataFrame, config: RetentionConfig = DEFAULT_CONFIG, months=None) -> RetentionPlan:
-    months = months or P.month_catalog(usage)
-    return RetentionPlan(P.stamp_panel(usage, months, config), months, config)

@@ -6,8 +6,9 @@ Month, into the session's shared folder, under a key made of the input's
 path, size and modification time; later jobs over the same input read it
 with column and partition pruning (a history-only job reads only history
 partitions, a future-month slice reads one). A changed input gets a new key.
-The table is written under a temporary name and renamed when complete, so a
-reader never sees a partial panel; the month list is read from the
+Every writer has a folder of its own under that key, and readers take the first
+one that is complete, so they never see part of a panel and jobs that stage the
+same input at once do not disturb each other. The month list is read from the
 partition folders without a scan.
 """
 
@@ -48,6 +49,15 @@ def input_signature(spark: SparkSession, path: str) -> str:
     return f"{fs.makeQualified(p).toString()}|{size}|{mtime}"
 
 
+def _complete_copy(spark: SparkSession, store: str) -> str | None:
+    """The first copy in `store` that was written to its end."""
+    fs, p, jvm = _fs(spark, store)
+    if not fs.exists(p):
+        return None
+    copies = sorted(st.getPath().toString() for st in fs.listStatus(p))
+    return next((c for c in copies if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{c}/_SUCCESS"))), None)
+
+
 def _months_in(spark: SparkSession, root: str) -> tuple:
     fs, p, _ = _fs(spark, root)
     months = []
@@ -77,18 +87,13 @@ def staged_panel(
     src = table_path(data_dir, USAGE_TABLE)
     sig = input_signature(spark, src) + "|" + "|".join(config.first_seen_formats)
     key = hashlib.sha1(sig.encode()).hexdigest()[:20]
-    root = f"{shared_dir(spark).rstrip('/')}/tagflow-panels/{key}"
-    fs, root_p, jvm = _fs(spark, root)
-    if not fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/_SUCCESS")):
+    store = f"{shared_dir(spark).rstrip('/')}/tagflow-panels/{key}"
+    root = _complete_copy(spark, store)
+    if root is None:
         usage = read_usage(spark, data_dir)
         months = P.month_catalog(usage)
-        tmp = f"{root}.tmp-{uuid.uuid4().hex[:12]}"
-        P.stamp_panel(usage, months, config).write.mode("error").partitionBy("Month").parquet(tmp)
-        tmp_p = jvm.org.apache.hadoop.fs.Path(tmp)
-        fs.mkdirs(root_p.getParent())
-        if not fs.rename(tmp_p, root_p):
-            # Another run staged the same input first; keep theirs, drop ours.
-            fs.delete(tmp_p, True)
+        panel = P.stamp_panel(usage, months, config).hint("rebalance", "Month")
+        panel.write.mode("error").partitionBy("Month").parquet(f"{store}/{uuid.uuid4().hex}")
+        root = _complete_copy(spark, store)
     months = P.MonthCatalog(_months_in(spark, root))
     return _read(spark, root), months
-

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 # empty strings kept apart from nulls, leading/trailing spaces preserved.
 CSV_OPTIONS = {
     "header": "true",
+    "multiLine": "true",
     "escape": '"',
     "quote": '"',
     "nullValue": "",

@@ -14,19 +14,20 @@ from tagflow.config import PANEL_COLUMNS, PLACEHOLDER_TAG
 from tagflow.functions.dates import new_customer_flag, parse_first_seen, utc_date, year_month
 from tagflow.functions.periods import month_start
 from tagflow.operators import panel as P
+from tagflow.sources.tables import table_path
 
 STREAM_PANEL_COLUMNS = tuple(c for c in PANEL_COLUMNS if c != "Month_Idx")
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of `table` in `folder` (new files are picked
-    up as they land). The schema is taken from the files present."""
-    glob = f"{table}.parquet"
-    schema = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """Stream the Parquet files of `table` in `folder`, stored as one file or as
+    a folder of files; files that land there later are picked up. The schema is
+    taken from the files present."""
+    path = table_path(folder, table)
+    r = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(folder)
+    return r.parquet(path)
 
 
 def stamp_rows(rows: DataFrame) -> DataFrame:
@@ -125,8 +126,8 @@ def on_time_totals(rows: DataFrame, grace_days: int = 45) -> DataFrame:
     """Per month: rows received within `grace_days` of month end (and their
     transactions) and rows received later, counted as late only."""
     df = P.with_month(rows)
-    close = F.unix_date(F.date_add(F.add_months(month_start(F.col("Month")), 1), grace_days)).cast("long") * 86400
-    on_time = F.unix_seconds(F.col("received_at")) <= close
+    close = F.unix_date(F.date_add(F.add_months(month_start(F.col("Month")), 1), grace_days)).cast("long") * 86_400_000_000
+    on_time = F.unix_micros(F.col("received_at")) <= close
     return df.groupBy("Month").agg(
         F.count_if(on_time).alias("On_Time_Rows"),
         F.count_if(~on_time).alias("Late_Rows"),

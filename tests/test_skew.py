@@ -1,24 +1,41 @@
-"""The salted fan-out join returns exactly the plain join."""
+"""The spread join and the split by copies against their plain versions."""
 
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tagflow.operators.skew import fanout_join
-
-
-def test_fanout_join_equals_join(spark):
-    left = spark.createDataFrame(
-        [("hot", i) for i in range(40)] + [("a", 1), ("b", 2), (None, 3)], "k string, l int"
-    )
-    right = spark.createDataFrame(
-        [("hot", i) for i in range(30)] + [("a", 10), ("a", 11), (None, 9)], "k string, r int"
-    )
-    for how in ("left", "inner"):
-        plain = Counter(map(tuple, left.join(right, "k", how).select("k", "l", "r").collect()))
-        salted_df = fanout_join(left, right, "k", how, rows_per_task=50)
-        salted = Counter(map(tuple, salted_df.select("k", "l", "r").collect()))
-        assert plain == salted
-    # The hot key really is spread over several buckets.
-    lc = left.groupBy("k").count()
-    assert lc.where(F.col("k") == "hot").first()["count"] == 40
+from tagflow.operators.skew import expand_copies, spread_left_join
+from tagflow.operators.split import test_rows as expected_test_rows
+from tagflow.operators.split import train_test_flag
+
+
+def test_spread_join_equals_join(spark):
+    left = spark.createDataFrame([("hot", i) for i in range(40)] + [("a", 1), ("b", 2), (None, 3)], "k string, l int")
+    right = spark.createDataFrame([("hot", i) for i in range(30)] + [("a", 10), ("a", 11), (None, 9)], "k string, r int")
+    joined = spread_left_join(left, right, "k", piece_rows=7)
+    rows = lambda df: Counter(map(tuple, df.select("k", "l", "r").collect()))
+    assert rows(joined) == rows(left.join(right, "k", "left"))
+
+
+def test_hot_key_is_joined_in_pieces(spark):
+    left = spark.range(60).select(F.lit("hot").alias("k"), F.col("id").alias("l"))
+    right = spark.range(50).select(F.lit("hot").alias("k"), F.col("id").alias("r"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        tasks = spread_left_join(left, right, "k", piece_rows=5).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(r["count"] for r in tasks) == 3000 and len(tasks) > 1 and max(r["count"] for r in tasks) < 2000
+
+
+def test_split_counts_copies(spark):
+    rows = [(i, i % 7 + 1) for i in range(50)] + [(99, 500), (None, 3)]
+    df = spark.createDataFrame(rows, "x int, copies long")
+    flagged = expand_copies(train_test_flag(df, ["x"], buckets=8))
+    n = sum(c for _, c in rows)
+    assert Counter(r.x for r in flagged.collect()) == Counter({x: c for x, c in rows})
+    assert flagged.where("Train_Test_Flag = 'TEST'").count() == expected_test_rows(n)
+    again = expand_copies(train_test_flag(df.repartition(7), ["x"], buckets=8))
+    assert flagged.exceptAll(again).count() == 0
