@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from tagflow.llm.arrow import with_text_columns
 from tagflow.llm.bpe import Encoder, parse_ranks, read_ranks, vocabulary_path
+from tagflow.sources.sinks import stage
 from tagflow.sources.tables import read_table
 
 # Lengths summed in one window before the sums of such ranges are added up.
@@ -37,7 +38,8 @@ def length_histogram(counted: DataFrame, length_col: str = "n_tokens") -> DataFr
     whole histogram.
     """
     counts = counted.groupBy(F.coalesce(length_col, F.lit(0)).cast("long").alias("n_tokens")).agg(F.count(F.lit(1)).alias("n_docs"))
-    counts = counts.withColumn("range", F.floor(F.col("n_tokens") / RANGE))
+    # Written first, as it is used twice and the texts should be encoded once.
+    counts = stage(counts, counted.sparkSession, "token-lengths").withColumn("range", F.floor(F.col("n_tokens") / RANGE))
     tokens = F.col("n_docs") * F.col("n_tokens")
     ranges = counts.groupBy("range").agg(F.sum("n_docs").alias("docs"), F.sum(tokens).alias("tokens"))
     longest_first = Window.orderBy(F.desc("range"))
