@@ -27,7 +27,8 @@ def read_stream(spark: SparkSession, folder: str, table: str, max_files_per_trig
     r = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
-    return r.parquet(path)
+    # As a pattern the path may be a single file, which a plain one may not.
+    return r.parquet(path.removesuffix("parquet") + "{parquet}")
 
 
 def stamp_rows(rows: DataFrame) -> DataFrame:
