@@ -86,3 +86,10 @@ def days_after(ts: Column, day: Column) -> Column:
     """Whole days (floor) from midnight UTC of `day` to the instant `ts`."""
     seconds = F.unix_seconds(ts) - F.unix_date(day).cast("long") * 86400
     return F.floor(seconds / 86400).cast("long")
+
+
+def utc_time(instant: Column) -> Column:
+    """UTC date-time of a timestamp, fractions of a second dropped, whatever the
+    session's time zone."""
+    epoch = F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)

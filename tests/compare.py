@@ -11,7 +11,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("tag_month_usage", "extract_files", "usage_restatements")
+TABLES = ("tag_month_usage", "extract_files", "usage_restatements", "toll_transactions", "tag_replacements")
 
 
 def duckdb_rows(sql: str, data_dir: str):
