@@ -8,7 +8,7 @@ with the size of any one group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagflow.jobs.common import retention_plan
@@ -19,6 +19,8 @@ from tagflow.sources.tables import read_usage
 DISTINCT_RSD = 0.01
 # Accuracy of percentile_approx: rank error at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10_000
+# Hash buckets in which heavy tags are looked for.
+HEAVY_BUCKETS = 4096
 
 
 def approx_distinct_tags_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,27 +54,36 @@ def approx_toll_quantiles_by_band(spark: SparkSession, data_dir: str) -> DataFra
     ).select("Avg_Monthly_Txn_Bin", "Customers", F.col("q")[0].alias("P50"), F.col("q")[1].alias("P90"))
 
 
-def approx_heavy_tags(spark: SparkSession, data_dir: str, report_share: float = 0.00375) -> DataFrame:
-    """Tags carrying an outsized share of a month's transactions.
-
-    Per-tag sums come from a partial aggregation (combined on the map side
-    before the shuffle), and a tag is reported when its share of the month
-    reaches `report_share`, between the must-report and must-not-report
-    shares of 0.5% and 0.25%."""
-    df = P.with_month(read_usage(spark, data_dir))
-    totals = df.groupBy("Month").agg(F.sum("Txn_Count").alias("T"))
-    per_tag = (
-        df.where(F.col("Tag_ID").isNotNull())
-        .groupBy("Month", "Tag_ID")
-        .agg(F.coalesce(F.sum("Txn_Count"), F.lit(0)).alias("Approx_Txns"))
-    )
+def heavy_tags(usage: DataFrame, must_report: float = 0.005, report: float = 0.00375) -> DataFrame:
+    """Tags carrying an outsized share of a month's transactions, from rows with
+    Month, Tag_ID and Txn_Count.
+
+    Transactions are first summed in hash buckets of tags. A tag with a share of
+    `must_report` makes its bucket at least that heavy, so only the tags of such
+    buckets, a few in a hundred, are counted one by one. Of these, tags with a
+    share of `report` or more are returned."""
+    rows = usage.withColumn("bucket", F.pmod(F.xxhash64("Tag_ID"), F.lit(HEAVY_BUCKETS)))
+    # Refunded counts must not hide a heavy tag in its bucket.
+    positive = F.sum(F.when(F.col("Tag_ID").isNotNull() & (F.col("Txn_Count") > 0), F.col("Txn_Count")))
+    buckets = rows.groupBy("Month", "bucket").agg(F.sum("Txn_Count").alias("all"), positive.alias("positive"))
+    total = F.sum("all").over(Window.partitionBy("Month"))
+    heavy = buckets.withColumn("T", total).where((F.col("T") > 0) & (F.col("positive") >= must_report * F.col("T")))
+    # At most HEAVY_BUCKETS rows a month.
     return (
-        per_tag.join(F.broadcast(totals), "Month")
-        .where(F.col("Approx_Txns") >= F.lit(report_share) * F.col("T"))
-        .select("Month", "Tag_ID", F.col("Approx_Txns").cast("long").alias("Approx_Txns"))
+        rows.where(F.col("Tag_ID").isNotNull())
+        .join(F.broadcast(heavy.select("Month", "bucket", "T")), ["Month", "bucket"])
+        .groupBy("Month", "Tag_ID", "T")
+        .agg(F.sum("Txn_Count").alias("Approx_Txns"))
+        .where(F.col("Approx_Txns") >= report * F.col("T"))
+        .select("Month", "Tag_ID", "Approx_Txns")
     )
 
 
+def approx_heavy_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags carrying an outsized share of each month's transactions."""
+    return heavy_tags(P.with_month(read_usage(spark, data_dir)))
+
+
 def sample_tags(panel: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """All panel rows of a Bernoulli(fraction) sample of tags.
 

@@ -124,13 +124,10 @@ def load_month(spark: SparkSession, usage: DataFrame, month: str, table: str, co
     the table and is added when the table is read (`read_panel_table`)."""
     rows = P.with_month(usage).where(F.col("Month") == F.lit(month)).drop("Month")
     one = P.MonthCatalog((month,), require_history=False)
-    panel = P.stamp_panel(rows, one, config).select(*STORED_COLUMNS)
-    (
-        panel.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("Month")
-        .parquet(table)
-    )
+    panel = P.stamp_panel(rows, one, config).select(*STORED_COLUMNS).drop("Month")
+    # Written into the month's own folder, so a month delivered again without
+    # rows loses its earlier ones.
+    panel.write.mode("overwrite").parquet(f"{table}/Month={month}")
 
 
 def read_panel_table(spark: SparkSession, table: str) -> DataFrame:

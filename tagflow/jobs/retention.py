@@ -299,7 +299,7 @@ def future_by_tag(plan: RetentionPlan) -> DataFrame:
             F.count(F.lit(1)).alias("f_rows"),
             F.count_if(F.coalesce(F.col("Txn_Count_Future"), F.lit(0)) > 0).alias("f_pos"),
             F.sum("Txn_Count_Future").alias("f_txns"),
-            F.sum(F.col("Txn_Cost_Future").cast("double")).alias("f_tolls"),
+            F.sum("Txn_Cost_Future").cast("double").alias("f_tolls"),
         )
     )
 
@@ -446,7 +446,7 @@ def revenue_at_risk_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
         plan.history.where(F.col("Month") == plan.months.recent)
         .where(F.col("Tag_ID").isNotNull() & F.col("Vehicle_Type").isNotNull())
         .groupBy("Tag_ID", "Vehicle_Type")
-        .agg(F.sum(F.col("Txn_Cost").cast("double")).alias("recent_tolls"))
+        .agg(F.sum("Txn_Cost").alias("recent_tolls"))
     )
     df = (
         plan.banded.join(fut.select("Tag_ID", "f_pos"), "Tag_ID", "left")
@@ -456,10 +456,10 @@ def revenue_at_risk_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.groupBy("Avg_Monthly_Txn_Bin").agg(
         F.count(F.lit(1)).alias("Pairs"),
         F.count_if("churned").alias("Churned_Pairs"),
-        F.coalesce(F.sum(F.when(F.col("churned"), F.col("Total_Cost").cast("double"))), F.lit(0.0)).alias(
+        F.coalesce(F.sum(F.when(F.col("churned"), F.col("Total_Cost"))).cast("double"), F.lit(0.0)).alias(
             "Churned_History_Tolls"
         ),
-        F.coalesce(F.sum(F.when(F.col("churned"), F.col("recent_tolls"))), F.lit(0.0)).alias(
+        F.coalesce(F.sum(F.when(F.col("churned"), F.col("recent_tolls"))).cast("double"), F.lit(0.0)).alias(
             "Churned_Recent_Tolls"
         ),
     )
@@ -513,7 +513,7 @@ def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct(F.when(F.col("New_Cust_Flag") == "Brand New", F.col("Tag_ID"))).alias("New_Tags"),
             F.coalesce(F.sum("Txn_Count"), F.lit(0)).cast("long").alias("Txns"),
             F.coalesce(F.sum("Trip_Count"), F.lit(0)).cast("long").alias("Trips"),
-            F.coalesce(F.sum(F.col("Txn_Cost").cast("double")), F.lit(0.0)).alias("Tolls"),
+            F.coalesce(F.sum("Txn_Cost").cast("double"), F.lit(0.0)).alias("Tolls"),
             F.sum("Peak_Txn_Count").alias("peak"),
         )
         .withColumn("Peak_Share", F.try_divide(F.col("peak").cast("double"), F.col("Txns").cast("double")))

@@ -67,7 +67,7 @@ def tag_month_stats(history: DataFrame, seasonality: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("c"),
         F.sum(adj).alias("adj_sum"),
         F.count(adj).alias("adj_n"),
-        F.sum(F.col("Txn_Cost").cast("double")).alias("cost_sum"),
+        F.sum("Txn_Cost").cast("double").alias("cost_sum"),
     )
 
 

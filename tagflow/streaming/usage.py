@@ -45,7 +45,7 @@ def monthly_totals(rows: DataFrame) -> DataFrame:
     return P.with_month(rows).groupBy("Month").agg(
         F.count(F.lit(1)).alias("Rows"),
         F.coalesce(F.sum("Txn_Count"), F.lit(0)).cast("long").alias("Txns"),
-        F.coalesce(F.sum(F.col("Txn_Cost").cast("double")), F.lit(0.0)).alias("Tolls"),
+        F.coalesce(F.sum("Txn_Cost").cast("double"), F.lit(0.0)).alias("Tolls"),
         F.max("received_at").alias("Last_Received"),
     )
 
