@@ -7,6 +7,7 @@ own, so a plan never overwrites a path it is still reading.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,3 +121,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(conf).exists(p))
+
+
+def replace_table(df: DataFrame, place: str) -> DataFrame:
+    """Write `df` as the new content of the table at `place` and read it back.
+
+    Each write has a folder of its own there; readers take the newest complete
+    one (`read_latest`), so a write that stops halfway changes nothing."""
+    df.write.mode("error").parquet(f"{place.rstrip('/')}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    return read_latest(df.sparkSession, place)
+
+
+def read_latest(spark: SparkSession, place: str) -> DataFrame:
+    """The newest complete content of a table that `replace_table` writes."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(place)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = sorted((st.getPath().toString() for st in fs.listStatus(root)), reverse=True)
+    return spark.read.parquet(next(v for v in versions if path_exists(spark, f"{v}/_SUCCESS")))

@@ -7,9 +7,10 @@ import pytest
 
 from tagflow.config import ATTRIBUTE_COLUMNS
 from tagflow.jobs.common import write_and_read_csv
+from tagflow.jobs.csv_load import load_csv_folder
 from tagflow.operators import panel as P
 from tagflow.sources.csv_extracts import file_names, scan_monthly_csv
-from tagflow.sources.sinks import COMPRESSION_CONF
+from tagflow.sources.sinks import COMPRESSION_CONF, read_latest
 
 HEADER = (
     "Tag_ID,First_Seen,Last_Seen,Txn_Count,Txn_Cost,Workday_Txn_Count,Workday_Txn_Cost,Peak_Txn_Count,"
@@ -82,3 +83,20 @@ def test_attribute_round_trip(spark, codec):
     suffix = {None: ".csv.gz", "lz4": ".csv.lz4", "none": ".csv"}[codec]
     parts = [f for f in os.listdir(out) if f.startswith("part-")]
     assert parts and all(f.endswith(suffix) for f in parts)
+
+
+def test_folder_load(spark):
+    folder, table = tempfile.mkdtemp(), f"{tempfile.mkdtemp()}/panel"
+    awkward = '" a, ""b""\nNA "'
+    _write(folder, "cust_month_summary_2016-9_o1.csv", HEADER, [_row("007", 5, "1.50", awkward), _row("NA", "", "")])
+    _write(folder, "cust_month_summary_2016-10_o1.csv", HEADER, [])
+    for _ in range(2):
+        panel = load_csv_folder(spark, folder, table)
+    rows = {r["Tag_ID"]: r for r in panel.collect()}
+    assert panel.count() == 2 and rows["007"]["Vehicle_Type"] == ' a, "b"\nNA '
+    assert rows["NA"]["Txn_Count"] is None and rows["NA"]["Txn_Cost"] is None
+    for n in (11, 12):
+        _write(folder, f"cust_month_summary_2016-{n}_o1.csv", HEADER.replace("Trip_Cost", "Txn_Cost"), [])
+    with pytest.raises(ValueError, match="2016-11.*2016-12"):
+        load_csv_folder(spark, folder, table)
+    assert read_latest(spark, table).count() == 2
