@@ -533,15 +533,8 @@ def new_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ full pipelines
 
-def _write_outputs(spark: SparkSession, plan: RetentionPlan, out_dir: str) -> dict:
-    """Write the five outputs of a run under `out_dir`; return their paths."""
-    paths = {name: f"{out_dir}/{name}" for name in ("future", "recent", "attributes", "segments", "detail")}
-    sinks.write_csv(plan.future, paths["future"])
-    sinks.write_csv(plan.recent, paths["recent"])
-    sinks.write_csv(plan.attributes, paths["attributes"])
-    sinks.write_csv(plan.segments, paths["segments"])
-    sinks.write_csv(in_customer_order(plan.detail), paths["detail"])
-    return paths
+# The part of a run's outputs that is written last.
+REPORT = "report"
 
 
 def customer_attributes(spark: SparkSession, data_dir: str, config: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -560,26 +553,43 @@ def segment_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read_csv(spark, plan.segments, sinks.new_run_dir(spark, "segments"))
 
 
-def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str, config: RetentionConfig = DEFAULT_CONFIG) -> dict:
-    """The whole monthly job, extracts to five CSV outputs in `out_dir`.
+def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str, config: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The whole monthly job, extracts to five CSV outputs kept at `out_dir`;
+    returns the rows and columns of each.
 
-    The panel is staged once as Parquet (partitioned by Month) in the shared
-    folder, so the five outputs read it instead of re-parsing the extracts,
-    and a lost executor recomputes from the staged table."""
+    A run writes into a folder of its own there and its report last. Readers ask
+    `latest_outputs` for the newest complete run, so the five outputs replace
+    earlier ones together, and a run that stops halfway changes nothing."""
     panel, months = staged_panel(spark, data_dir, config)
-    return _write_outputs(spark, RetentionPlan(panel, months, config), out_dir)
-
-
-def retention_outputs_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole job and report each written output's rows and columns."""
-    out = sinks.new_run_dir(spark, "outputs")
-    paths = run_pipeline(spark, data_dir, out)
+    plan = RetentionPlan(panel, months, config)
+    outputs = {
+        "future": plan.future,
+        "recent": plan.recent,
+        "attributes": plan.attributes,
+        "segments": plan.segments,
+        "detail": in_customer_order(plan.detail),
+    }
+    run = sinks.new_version(out_dir)
     rows = []
-    for name, path in paths.items():
+    for name, df in outputs.items():
+        sinks.write_csv(df, f"{run}/{name}")
         # The count runs on the executors; only one number per output returns.
-        written = spark.read.options(**sinks.CSV_OPTIONS).csv(path)
+        written = spark.read.options(**sinks.CSV_OPTIONS).csv(f"{run}/{name}")
         rows.append((name, written.count(), len(written.columns)))
-    return spark.createDataFrame(rows, "Output string, Rows bigint, Columns int")
+    report = spark.createDataFrame(rows, "Output string, Rows bigint, Columns int")
+    report.coalesce(1).write.parquet(f"{run}/{REPORT}")
+    return spark.read.parquet(f"{run}/{REPORT}")
+
+
+def latest_outputs(spark: SparkSession, out_dir: str) -> str | None:
+    """Folder of the newest complete run of `run_pipeline`, if any."""
+    return sinks.latest_version(spark, out_dir, last_part=REPORT)
+
+
+def retention_outputs_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole job and report each written output's rows and columns.
+    Without `out_dir`, the outputs go to a folder of this run."""
+    return run_pipeline(spark, data_dir, out_dir or sinks.new_run_dir(spark, "outputs"))
 
 
 def resume_from_saved_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,18 +123,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(conf).exists(p))
 
 
-def replace_table(df: DataFrame, place: str) -> DataFrame:
-    """Write `df` as the new content of the table at `place` and read it back.
+def new_version(place: str) -> str:
+    """A folder for new content of the output kept at `place`.
 
     Each write has a folder of its own there; readers take the newest complete
-    one (`read_latest`), so a write that stops halfway changes nothing."""
-    df.write.mode("error").parquet(f"{place.rstrip('/')}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
-    return read_latest(df.sparkSession, place)
+    one (`latest_version`), so a write that stops halfway changes nothing."""
+    return f"{place.rstrip('/')}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def read_latest(spark: SparkSession, place: str) -> DataFrame:
-    """The newest complete content of a table that `replace_table` writes."""
+def latest_version(spark: SparkSession, place: str, last_part: str = "") -> str | None:
+    """The newest complete folder that `new_version` named at `place`, if any.
+
+    Content of several parts is complete when the part written last is."""
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(place)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    marker = f"{last_part}/_SUCCESS" if last_part else "_SUCCESS"
     versions = sorted((st.getPath().toString() for st in fs.listStatus(root)), reverse=True)
-    return spark.read.parquet(next(v for v in versions if path_exists(spark, f"{v}/_SUCCESS")))
+    return next((v for v in versions if path_exists(spark, f"{v}/{marker}")), None)
+
+
+def replace_table(df: DataFrame, place: str) -> DataFrame:
+    """Write `df` as the new content of the table at `place` and read it back."""
+    df.write.mode("error").parquet(new_version(place))
+    return read_latest(df.sparkSession, place)
+
+
+def read_latest(spark: SparkSession, place: str) -> DataFrame:
+    """The newest complete content of a table that `replace_table` writes."""
+    version = latest_version(spark, place)
+    if version is None:
+        raise FileNotFoundError(f"no complete table at {place}")
+    return spark.read.parquet(version)
