@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from tagflow.config import PANEL_COLUMNS
+from tagflow.config import PANEL_COLUMNS, USAGE_COLUMNS
 from tagflow.jobs import approx, corrections, history, quality, retention, scoring, streams
 from test_golden import golden_rows
 from usage_rows import month_file, usage_df, usage_row
@@ -282,3 +282,34 @@ def test_sampled_tags_keep_all_rows(spark, golden):
     tags = {r["Tag_ID"] for r in sample.collect()}
     assert 0 < len(tags) < 9 and tags == {r["Tag_ID"] for r in again.collect()}
     assert sample.count() == panel.where(panel["Tag_ID"].isin(*tags)).count()
+
+
+# ------------------------------------------------------ saved tables, scores, headers
+
+
+def test_resumed_table_and_segment_scores(spark, golden):
+    resumed = retention.resume_from_saved_attributes(spark, golden)
+    whole = retention.customer_attributes(spark, golden)
+    assert resumed.count() == 7 and resumed.columns == whole.columns
+    assert resumed.exceptAll(whole).count() == 0
+
+    # Train rows are alone in their segments; test rows get the rate of all train rows.
+    rows = scoring.segment_retention_scores(spark, golden).collect()
+    train = [r for r in rows if r["Train_Test_Flag"] == "TRAIN"]
+    rate = sum(r["Retained"] == "YES" for r in train) / 5
+    assert len(rows) == 7 and all(r["Score"] == (r["Retained"] == "YES") for r in train)
+    assert [r["Score"] for r in rows if r["Train_Test_Flag"] == "TEST"] == [rate] * 2
+
+
+def test_headers(spark, tmp_path):
+    usual = list(USAGE_COLUMNS)
+    headers = {"201609": usual, "201610": usual[::-1] + ["Note"], "201611": usual[1:], "201612": usual + usual[:1]}
+    log = [(month_file(m), m, "regular", at("2017-01-01"), h, 1) for m, h in headers.items()]
+    folder = store(spark.createDataFrame(log, LOG_SCHEMA), tmp_path, "extract_files")
+    got = {r["Month"]: (r["Missing_Columns"], r["Extra_Columns"], r["Reordered"], r["Loadable"]) for r in quality.extract_header_layouts(spark, folder).collect()}
+    assert got == {
+        "201609": ([], [], False, True),
+        "201610": ([], ["Note"], True, True),
+        "201611": (usual[:1], [], False, False),
+        "201612": ([], [], False, False),
+    }
