@@ -6,7 +6,8 @@ by a hash. A line found in more than a set number of documents of one host is
 boilerplate; a document of which such lines make up most of the words has little
 text of its own and is rejected. Copies of a document count as one document, or
 every line of a much copied text would pass for boilerplate: documents are told
-apart by the smallest hash among their lines, which near copies share too.
+apart by all their lines together, compared in the same way. A text of which a
+host has many versions, each with other words, does count as many documents.
 """
 
 from __future__ import annotations
@@ -74,7 +75,7 @@ def text_measures(text: Column) -> dict[str, Column]:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Distinct lines of each document: doc, line (hash of host and normalised
-    line), words and own, what tells documents apart."""
+    line), words and version, what tells documents apart."""
     alike = F.regexp_replace(F.regexp_replace(F.lower("text"), r"[\x20\x09\x0B-\x0D]+", " "), r"\d+", "0")
 
     def hashed(line: Column) -> Column:
@@ -82,7 +83,7 @@ def _lines(docs: DataFrame) -> DataFrame:
         return F.struct(F.xxhash64("host", bare).alias("line"), (F.length(bare) - F.length(F.replace(bare, F.lit(" "), F.lit(""))) + 1).alias("words"))
 
     kept = F.array_distinct(F.transform(F.filter(F.split(alike, "\n"), lambda x: F.trim(x) != ""), hashed))
-    return docs.select("doc", kept.alias("lines")).select("doc", F.array_min("lines.line").alias("own"), F.inline("lines"))
+    return docs.select("doc", kept.alias("lines")).select("doc", F.xxhash64("lines.line").alias("version"), F.inline("lines"))
 
 
 def judge(
@@ -105,7 +106,7 @@ def judge(
     source = source.withColumn("doc", F.struct(F.coalesce(F.xxhash64("id"), F.lit(0)).alias("a"), F.xxhash64("text", "host").alias("b")))
 
     lines = _lines(source)
-    common = lines.groupBy("line").agg(F.count_distinct("own").alias("documents")).where(F.col("documents") > max_documents).select("line")
+    common = lines.groupBy("line").agg(F.count_distinct("version").alias("documents")).where(F.col("documents") > max_documents).select("line")
     common = stage(common, spark, "common-lines")
     if common.count() <= MAX_BROADCAST_LINES:
         common = F.broadcast(common)

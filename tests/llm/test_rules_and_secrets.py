@@ -42,6 +42,15 @@ def test_lines_shared_within_a_host(spark):
     assert quality_rules.judge(spark.createDataFrame([], "doc_id int, text string, source string")).count() == 0
 
 
+def test_every_notice_of_a_host_is_found(spark):
+    """Whatever a notice says, it is boilerplate on more than 16 documents."""
+    letters = lambda k: chr(97 + k // 26) + chr(97 + k % 26)
+    notice = lambda k: " ".join(f"notice{letters(k)}{letters(j)}" for j in range(24))
+    rows = [(100 * k + i, f"{notice(k)}\nown{letters(k)} {letters(i)}", f"host{k}") for k in range(40) for i in range(17 if k % 2 else 16)]
+    found = quality_rules.judge(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()
+    assert all(r.kept == (r.doc_id // 100 % 2 == 0) for r in found) and len(found) == len(rows)
+
+
 def test_secrets(spark):
     """The keys below are made up for this test."""
     key = "a8Fk29xLq0ZpW7nB3vTy6RcM1dHs5JgE"
