@@ -74,15 +74,15 @@ def text_measures(text: Column) -> dict[str, Column]:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Distinct lines of each document: doc, line (hash of host and normalised
-    line), words and version, what tells documents apart."""
+    """Lines of each document: doc, place among its lines, line (hash of host and
+    normalised line), words and version, what tells documents apart."""
     alike = F.regexp_replace(F.regexp_replace(F.lower("text"), r"[\x20\x09\x0B-\x0D]+", " "), r"\d+", "0")
 
-    def hashed(line: Column) -> Column:
+    def hashed(line: Column, place: Column) -> Column:
         bare = F.trim(line)
-        return F.struct(F.xxhash64("host", bare).alias("line"), (F.length(bare) - F.length(F.replace(bare, F.lit(" "), F.lit(""))) + 1).alias("words"))
+        return F.struct(place.alias("place"), F.xxhash64("host", bare).alias("line"), (F.length(bare) - F.length(F.replace(bare, F.lit(" "), F.lit(""))) + 1).alias("words"))
 
-    kept = F.array_distinct(F.transform(F.filter(F.split(alike, "\n"), lambda x: F.trim(x) != ""), hashed))
+    kept = F.transform(F.filter(F.split(alike, "\n"), lambda x: F.trim(x) != ""), hashed)
     return docs.select("doc", kept.alias("lines")).select("doc", F.xxhash64("lines.line").alias("version"), F.inline("lines"))
 
 
@@ -110,8 +110,8 @@ def judge(
     common = stage(common, spark, "common-lines")
     if common.count() <= MAX_BROADCAST_LINES:
         common = F.broadcast(common)
-    # A repeated row repeats its lines: each counts once per document.
-    removed = lines.join(common, "line").groupBy("doc").agg(F.collect_set(F.struct("line", "words")).alias("lines"))
+    # A repeated row repeats its lines: each place counts once per document.
+    removed = lines.join(common, "line").groupBy("doc").agg(F.collect_set(F.struct("place", "words")).alias("lines"))
     removed = removed.select("doc", F.aggregate("lines.words", F.lit(0).cast("long"), lambda a, x: a + x).alias("removed"))
 
     words = source.select("id", "doc", "text", words_of(F.col("text")).alias("words"))

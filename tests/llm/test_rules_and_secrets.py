@@ -51,6 +51,14 @@ def test_every_notice_of_a_host_is_found(spark):
     assert all(r.kept == (r.doc_id // 100 % 2 == 0) for r in found) and len(found) == len(rows)
 
 
+def test_boilerplate_counts_as_often_as_it_occurs(spark):
+    """The replies are made up for this test."""
+    replies = lambda i: "\n".join(f"Reply {1000 * i + k} by user {7 * k} on {k} May" for k in range(50))
+    rows = [(i, f"{replies(i)}\nabout {chr(97 + i)} thing", "a") for i in range(20)]
+    found = quality_rules.judge(spark.createDataFrame(rows + rows[:1], "doc_id int, text string, source string")).collect()
+    assert len(found) == 21 and {(r.kept, r.base_failed, r.boilerplate_share) for r in found} == {(False, False, 400 / 403)}
+
+
 def test_secrets(spark):
     """The keys below are made up for this test."""
     key = "a8Fk29xLq0ZpW7nB3vTy6RcM1dHs5JgE"
