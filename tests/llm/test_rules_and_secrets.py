@@ -85,6 +85,18 @@ def test_main_text(spark):
     assert found.count() == len(rows) and text == {**{i: f"story {i} of {i * 7}" for i in range(4)}, 9: "Té onetwo three end", 10: "", 11: "", 12: "text"}
 
 
+def test_main_text_of_a_large_host(spark, monkeypatch):
+    """A notice on few pages is found however many lots the host is dealt into."""
+    notice = "This shop is closed on all public holidays of the year"
+    rows = [(i, f"http://h.org/{i}", f"<div>{notice if i % 8 == 0 else ''}</div><div>story {i} of {i * 7}</div>") for i in range(40)]
+    rows += [(100 + i, f"http://two.org/{i}", f"<div>{notice}</div>") for i in range(2)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    expected = {i: f"story {i} of {i * 7}" for i in range(40)} | {100: notice, 101: notice}
+    for lot_bytes in (main_text.LOT_BYTES, 40):
+        monkeypatch.setattr(main_text, "LOT_BYTES", lot_bytes)
+        assert {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()} == expected
+
+
 def test_shards(spark):
     rng = random.Random(1)
     rows = [(i, "x" * rng.randint(0, 300) + str(rng.randint(0, 400))) for i in range(1500)] + [(5, None), (None, "é")]
