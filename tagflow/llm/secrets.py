@@ -8,7 +8,9 @@ halves of the alphabet alternate as often as they should (runs), and are
 neighbours unrelated (serial correlation). Short strings say less, so strings
 are compared with others of about their length: in each length class the
 Benjamini-Hochberg procedure bounds the share of random strings among those that
-are dismissed as not random. What is not dismissed is reported.
+are dismissed as not random. What is not dismissed is reported. A run that fits
+no encoding, such as a key in a path, is tested by the parts between separators
+and reported whole if one of them is not dismissed.
 
 Everything is built from column functions; positions count code points.
 """
@@ -27,7 +29,8 @@ PATTERNS = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24
 KINDS = (*PATTERNS, "random")
 MIN_ASSIGNED = 6
 # Runs of key characters, with a digit and a letter, that may be unknown keys.
-CANDIDATE = "[A-Za-z0-9+/_-]{24,}"
+MIN_KEY = 24
+CANDIDATE = f"[A-Za-z0-9+/_-]{{{MIN_KEY},}}"
 # Encodings from the narrowest, with their symbols in order of value.
 DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
 ENCODINGS = (
@@ -35,6 +38,7 @@ ENCODINGS = (
     ("^[0-9A-F]+$", DIGITS + "ABCDEF"),
     ("^[A-Z2-7]+$", LOWER.upper() + "234567"),
     ("^[0-9a-z]+$", DIGITS + LOWER),
+    ("^[0-9A-Z]+$", DIGITS + LOWER.upper()),
     ("^[0-9A-Za-z+/]+$", LOWER.upper() + LOWER + DIGITS + "+/"),
     ("^[0-9A-Za-z_-]+$", LOWER.upper() + LOWER + DIGITS + "-_"),
 )
@@ -72,6 +76,13 @@ def randomness(key: Column) -> Column:
     return F.when(alphabet.isNotNull(), let(F.struct(F.length(alphabet).alias("k"), values.alias("values")), tests))
 
 
+def _tested(run: Column) -> Column:
+    """What is tested of a run of key characters: all of it, or its long parts
+    if it mixes the marks of two encodings. Either pair of marks may separate."""
+    parts = F.array_distinct(F.concat(F.split(run, "[+/]"), F.split(run, "[_-]")))
+    return F.when(run.rlike("[+/]") & run.rlike("[_-]"), F.filter(parts, lambda p: F.length(p) >= MIN_KEY)).otherwise(F.array(run))
+
+
 def _length_class(key: Column) -> Column:
     return F.floor(F.log2(F.length(key)) * 2).cast("int")
 
@@ -80,7 +91,8 @@ def dismissal_limits(docs: DataFrame, text_col: str = "text", false_dismissals:
     """Per length class, the probability up to which a string is dismissed as
     not random. Probabilities are counted in steps of a hundredth of a power of
     ten, so the table behind the procedure does not grow with the corpus."""
-    keys = docs.select(F.explode(F.regexp_extract_all(text_col, F.lit(CANDIDATE), 0)).alias("key"))
+    runs = docs.select(F.explode(F.regexp_extract_all(text_col, F.lit(CANDIDATE), 0)).alias("run"))
+    keys = runs.select(F.explode(_tested(F.col("run"))).alias("key"))
     tested = keys.select(_length_class(F.col("key")).alias("class"), F.ceil(F.log10(randomness(F.col("key"))) * 100).alias("step"))
     counts = tested.where("step IS NOT NULL").groupBy("class", "step").agg(F.count(F.lit(1)).alias("n"))
     lowest = Window.partitionBy("class").orderBy("step")
@@ -106,7 +118,7 @@ def _fits(kind: str, limits: dict[int, float]):
     if kind == "assign":
         return lambda m: F.length(m["value"]) >= MIN_ASSIGNED
     if kind == "random":
-        return lambda m: ~m["text"].rlike("^([0-9a-f]+|AKIA[A-Z0-9]+)$") & _is_random(m["text"], limits)
+        return lambda m: F.exists(_tested(m["text"]), lambda key: ~key.rlike("^([0-9a-f]+|AKIA[A-Z0-9]+)$") & _is_random(key, limits))
     return lambda m: F.lit(True)
 
 

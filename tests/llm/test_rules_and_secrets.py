@@ -75,6 +75,21 @@ def test_secrets(spark):
     assert secrets.redact(docs.limit(0)).count() == 0
 
 
+def test_random_keys_in_paths_and_in_capitals(spark):
+    """The keys below are drawn at random for this test."""
+    rng = random.Random(3)
+    draw = lambda symbols, n: "".join(rng.choices(symbols, k=n))
+    digits, capitals = "0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    both = capitals + capitals.lower() + digits
+    keys = [f"my-files/{draw(both, 40)}" for _ in range(20)] + [f"old_key-{draw(both, 20)}+/{draw(both, 20)}" for _ in range(20)]
+    keys += [draw(digits + capitals, 60) for _ in range(20)]
+    names = ["my-files/reports/of_the_year_2023/all_of_them", "a-b/c-d/e-f/g-h/i-j/k-l/m-n/1"]
+    docs = spark.createDataFrame([(i, f"see {k} there") for i, k in enumerate(keys + names)], "doc_id int, text string")
+    limits = dict.fromkeys(range(9, 13), 0.001)
+    found = {r.doc_id: [tuple(s) for s in r.secrets] for r in secrets.find_secrets(docs, limits=limits).collect()}
+    assert found == {i: [("random", 4, 4 + len(k))] for i, k in enumerate(keys)} | {len(keys): [], len(keys) + 1: []}
+
+
 def test_main_text(spark):
     menu = "Home News Sport Weather Contact About us Terms of use"
     rows = [(i, f"http://h.org/{i}", f"<div>{menu}</div><div>story {i} of {i * 7}</div><script>x</script>") for i in range(4)]
