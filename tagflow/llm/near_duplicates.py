@@ -78,8 +78,8 @@ def _forest_nodes(shingles: np.ndarray, begins: np.ndarray, trees: int, depth: i
     return out
 
 
-def forest(docs: DataFrame, id_col: str, text_col: str, threshold: float, trees: int, recall: float) -> DataFrame:
-    """Per document: its id, a key of its words (null without words) and its
+def forest(docs: DataFrame, id_cols: list[str], text_col: str, threshold: float, trees: int, recall: float) -> DataFrame:
+    """Per document: its id columns, a key of its words (null without words) and its
     nodes, one for each tree."""
     depth = prefix_length(threshold, trees, LABEL, recall)
     fields = T.StructType([T.StructField("text_key", T.LongType()), T.StructField("nodes", T.ArrayType(T.LongType(), False))])
@@ -96,7 +96,7 @@ def forest(docs: DataFrame, id_col: str, text_col: str, threshold: float, trees:
 
         return compute
 
-    return with_text_columns(docs, text_col, fields, open_task, keep=[id_col])
+    return with_text_columns(docs, text_col, fields, open_task, keep=id_cols)
 
 
 def _row_blocks(texts: pd.DataFrame) -> tuple[list[np.ndarray], np.ndarray]:
@@ -189,15 +189,23 @@ def near_duplicate_classes(
     document is linked to, exact copies included. Documents joined by links
     have one class_id, the smallest id among them. A document without words has
     no links and is its own class. Ids are integers; rows with a null id are
-    left out, and rows that repeat an id are documents of one class.
+    left out, and rows that repeat an id with other texts are documents of their
+    own.
     """
+    return _classified(docs, id_col, text_col, threshold, trees, recall).select(F.col("doc").alias(id_col), F.col("first.doc").alias("class_id"), "n_links")
+
+
+def _classified(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD, trees: int = TREES, recall: float = RECALL
+) -> DataFrame:
+    """Per row: doc and body (its id and a hash of its text), first (doc and body
+    of the first document of its class) and n_links."""
     spark = docs.sparkSession
-    texts = docs.where(F.col(id_col).isNotNull())
-    keyed = stage(forest(texts.withColumn(id_col, F.col(id_col).cast("long")), id_col, text_col, threshold, trees, recall), spark, "forest")
-    keyed = keyed.withColumnRenamed(id_col, "doc")
-    # Exact copies count once from here on; the smallest id stands for them.
-    distinct = keyed.where("text_key IS NOT NULL").groupBy("text_key").agg(
-        F.min("doc").alias("text_id"), F.count(F.lit(1)).alias("copies"), F.min_by("nodes", "doc").alias("nodes")
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("body"), F.col(text_col).alias("text"))
+    keyed = stage(forest(texts, ["doc", "body"], "text", threshold, trees, recall), spark, "forest")
+    # Exact copies count once from here on; the first of them stands for all.
+    distinct = keyed.where("text_key IS NOT NULL").groupBy(F.col("text_key").alias("text_id")).agg(
+        F.min(F.struct("doc", "body")).alias("first"), F.count(F.lit(1)).alias("copies"), F.min_by("nodes", "doc").alias("nodes")
     )
     distinct = stage(distinct, spark, "distinct-texts")
 
@@ -213,10 +221,9 @@ def near_duplicate_classes(
         sets.join(blocks, "root")
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         .select(F.col("node").alias("text_id"), "root", "blocks", "block")
-        .join(distinct.select("text_id", "copies", "text_key"), "text_id")
+        .join(distinct.select("text_id", "copies", "first.doc", "first.body"), "text_id")
     )
-    bodies = texts.select(F.col(id_col).cast("long").alias("text_id"), F.col(text_col).alias("text"))
-    bodies = bodies.join(dealt, "text_id").dropDuplicates(["text_id"])
+    bodies = texts.join(dealt, ["doc", "body"]).dropDuplicates(["text_id"])
     pairs = bodies.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "root", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"), "block", "text_id", "copies", "text"
     )
@@ -226,23 +233,29 @@ def near_duplicate_classes(
     verified = stage(verified, spark, "verified")
     counts = verified.groupBy("text_id").agg(F.sum("links").alias("links"))
     found = connected_classes(verified.select(F.col("text_id").alias("a"), F.col("root").alias("b")))
+    found = found.withColumnRenamed("node", "text_id")
+    heads = found.join(distinct.select("text_id", "first"), "text_id").groupBy("root").agg(F.min("first").alias("head"))
     classes = (
-        distinct.select("text_key", "text_id", "copies")
+        distinct.select("text_id", "first", "copies")
         .join(counts, "text_id", "left")
-        .join(found.withColumnRenamed("node", "text_id"), "text_id", "left")
-        .select("text_key", F.coalesce("root", "text_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        .join(found.join(heads, "root"), "text_id", "left")
+        .select(F.col("text_id").alias("text_key"), F.coalesce("head", "first").alias("first"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
-    return keyed.select("doc", "text_key").join(classes, "text_key", "left").select(
-        F.col("doc").alias(id_col), F.coalesce("class_id", "doc").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
+    return keyed.select("doc", "body", "text_key").join(classes, "text_key", "left").select(
+        "doc", "body", F.coalesce("first", F.struct("doc", "body")).alias("first"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
     )
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without their near-duplicates: of each class the document
-    with the smallest id stays, unchanged. Rows with a null id stay too."""
-    classes = near_duplicate_classes(docs)
-    later = classes.where("class_id != doc_id").select(F.col("doc_id").alias("__later")).distinct()
-    return docs.join(later, docs["doc_id"] == F.col("__later"), "left_anti")
+    with the smallest id stays, unchanged, and once if its row is repeated. Rows
+    with a null id stay too."""
+    rows = _classified(docs).groupBy(F.col("doc").alias("__doc"), F.col("body").alias("__body")).agg(F.min("first").alias("first"), F.count(F.lit(1)).alias("n"))
+    later = (F.col("first.doc") != F.col("__doc")) | (F.col("first.body") != F.col("__body"))
+    marked = stage(rows.select("__doc", "__body", later.alias("later"), "n").where("later OR n > 1"), docs.sparkSession, "copies")
+    same = (docs["doc_id"] == F.col("__doc")) & (F.xxhash64(docs["text"]) == F.col("__body"))
+    kept, repeated = docs.join(marked, same, "left_anti"), marked.where("NOT later")
+    return kept if repeated.isEmpty() else kept.union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

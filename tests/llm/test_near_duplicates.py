@@ -49,4 +49,8 @@ def test_one_of_each_class_stays(spark):
     kept = N.keep_one_of_each(docs)
     assert kept.columns == docs.columns and sorted(r.links for r in kept.collect()) == [2, 3, 4, 5, 6]
     assert N.near_duplicate_classes(docs.limit(0)).count() == 0
+    # Ids that occur twice: with the same text, with a copy and a text of its own.
+    rows = [(2, text), (2, text), (5, text), (5, "a text of its own"), (6, "twice"), (6, "twice"), (7, None), (7, None)]
+    kept = N.keep_one_of_each(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted(map(tuple, kept)) == [(2, text), (5, "a text of its own"), (6, "twice"), (7, None)]
     assert N.prefix_length(0.8, 32, 12, 0.999) == 7
