@@ -177,7 +177,8 @@ def classify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that the classifier accepts, unchanged."""
-    weights = fit(stage(describe(docs, keep=[]), docs.sparkSession, "described"))
+    # With their ids, copies of a text are sampled like other documents.
+    weights = fit(stage(describe(docs, keep=["doc_id"]), docs.sparkSession, "described"))
     row = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), docs["text"].alias("text"))
     return score(describe(row, keep=["row"]), weights).where("score >= 0.5").select("row.*")
 

@@ -37,6 +37,16 @@ def test_label_model_learns_who_is_right():
     assert model.posterior([good])[0] > 0.9 > 0.1 > model.posterior([bad])[0]
 
 
+def test_copies_are_sampled_like_other_documents(spark, monkeypatch):
+    seen, fit = [], quality_classifier.fit
+    monkeypatch.setattr(quality_classifier, "fit", lambda described: seen.append(described) or fit(described))
+    docs = spark.createDataFrame([(i, "one text in many copies" if i % 2 else f"text {'x' * i}") for i in range(200)], "doc_id int, text string")
+    quality_classifier.keep_good(docs)
+    order = seen[0].orderBy(F.xxhash64(*seen[0].columns)).limit(100)
+    copies = order.join(seen[0].groupBy("buckets", "values").count().where("count > 50"), ["buckets", "values"]).count()
+    assert 30 < copies < 70
+
+
 def test_quality_of_odd_rows(spark):
     prose = "The river runs past the old mill and on through the quiet fields below the town. "
     docs = spark.createDataFrame([(1, prose * 2, 0.0), (1, prose * 2, 0.0), (None, prose, 0.0), (2, None, 0.0)], "doc_id int, text string, score double")
