@@ -86,6 +86,31 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc", kept.alias("lines")).select("doc", F.xxhash64("lines.line").alias("version"), F.inline("lines"))
 
 
+def _common_lines(lines: DataFrame, max_documents: int) -> DataFrame:
+    common = lines.groupBy("line").agg(F.count_distinct("version").alias("documents")).where(F.col("documents") > max_documents).select("line")
+    common = stage(common, lines.sparkSession, "common-lines")
+    return F.broadcast(common) if common.count() <= MAX_BROADCAST_LINES else common
+
+
+def without_boilerplate(docs: DataFrame, text_col: str = "text", host_col: str = "source", max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """`docs` with texts rebuilt from the lines that are not common on their
+    host; all else stays."""
+    text, host = F.coalesce(F.col(text_col), F.lit("")), F.coalesce(F.col(host_col).cast("string"), F.lit(""))
+    doc = F.struct(F.xxhash64(text, host).alias("a"), F.xxhash64(host, text).alias("b"))
+    lines = _lines(docs.select(doc.alias("doc"), text.alias("text"), host.alias("host")))
+    common = lines.join(_common_lines(lines, max_documents), "line").groupBy(F.col("doc").alias("__doc")).agg(F.collect_set("place").alias("__places"))
+
+    def rest(own: Column) -> Column:
+        every = F.sequence(F.lit(0), F.size(own) - 1)
+        # Places are counted without blank lines.
+        filled = F.filter(every, lambda i: F.get(own, i).rlike(r"[^\x20\x09\x0B-\x0D]"))
+        dropped = let(filled, lambda f: F.transform("__places", lambda p: F.get(f, p)))
+        return F.array_join(F.transform(F.array_except(every, dropped), lambda i: F.get(own, i)), "\n")
+
+    cleaned = F.when(F.col("__places").isNull(), F.col(text_col)).otherwise(let(F.split(text_col, "\n"), rest))
+    return docs.join(common, doc == F.col("__doc"), "left").withColumn(text_col, cleaned).drop("__doc", "__places")
+
+
 def judge(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -100,18 +125,13 @@ def judge(
     Null texts count as empty and fail for lack of words; documents without a
     host share one; repeated rows and null ids are documents like any other.
     """
-    spark = docs.sparkSession
     text = F.coalesce(F.col(text_col), F.lit(""))
     source = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"))
     source = source.withColumn("doc", F.struct(F.coalesce(F.xxhash64("id"), F.lit(0)).alias("a"), F.xxhash64("text", "host").alias("b")))
 
     lines = _lines(source)
-    common = lines.groupBy("line").agg(F.count_distinct("version").alias("documents")).where(F.col("documents") > max_documents).select("line")
-    common = stage(common, spark, "common-lines")
-    if common.count() <= MAX_BROADCAST_LINES:
-        common = F.broadcast(common)
     # A repeated row repeats its lines: each place counts once per document.
-    removed = lines.join(common, "line").groupBy("doc").agg(F.collect_set(F.struct("place", "words")).alias("lines"))
+    removed = lines.join(_common_lines(lines, max_documents), "line").groupBy("doc").agg(F.collect_set(F.struct("place", "words")).alias("lines"))
     removed = removed.select("doc", F.aggregate("lines.words", F.lit(0).cast("long"), lambda a, x: a + x).alias("removed"))
 
     words = source.select("id", "doc", "text", words_of(F.col("text")).alias("words"))

@@ -59,6 +59,14 @@ def test_boilerplate_counts_as_often_as_it_occurs(spark):
     assert len(found) == 21 and {(r.kept, r.base_failed, r.boilerplate_share) for r in found} == {(False, False, 400 / 403)}
 
 
+def test_texts_without_shared_lines(spark):
+    own = lambda i: f"Own {chr(97 + i)}"
+    rows = [(i, f"\n{own(i)}\n \nAll  rights {i}\n\nend {own(i)}\nAll rights 7", "a") for i in range(20)] + [(50, "All rights 7", "b"), (51, None, "a")]
+    found = quality_rules.without_boilerplate(spark.createDataFrame(rows, "doc_id int, text string, source string"))
+    expected = {i: f"\n{own(i)}\n \n\nend {own(i)}" for i in range(20)} | {50: "All rights 7", 51: None}
+    assert {r.doc_id: r.text for r in found.collect()} == expected and found.columns == ["doc_id", "text", "source"]
+
+
 def test_secrets(spark):
     """The keys below are made up for this test."""
     key = "a8Fk29xLq0ZpW7nB3vTy6RcM1dHs5JgE"
