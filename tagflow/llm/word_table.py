@@ -21,12 +21,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from tagflow.llm.arrow import runs_of_rows, with_text_columns
+from tagflow.sources.sinks import stage
 from tagflow.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -118,9 +119,14 @@ def encode_words(words: DataFrame, vocabulary: str) -> DataFrame:
 
 
 def word_table(docs: DataFrame, vocabulary: str, text_col: str = "text", size: int = TABLE_WORDS) -> dict[str, bytes]:
-    """The `size` most frequent words of the corpus with their ids."""
-    frequent = count_words(docs, vocabulary, text_col).orderBy(F.desc("n"), "word").limit(size)
-    table = encode_words(frequent, vocabulary).toArrow()
+    """The most frequent words of the corpus with their ids: all that occur more
+    often than some limit, set so that there are at most `size`. A word that occurs
+    once is never among them."""
+    words = stage(count_words(docs, vocabulary, text_col).where("n > 1"), docs.sparkSession, "word-counts")
+    most_first = Window.orderBy(F.desc("n"))  # over frequencies, of which there are few
+    limits = words.groupBy("n").agg(F.count(F.lit(1)).alias("words")).withColumn("table", F.sum("words").over(most_first))
+    limit = limits.where(F.col("table") <= size).agg(F.min("n")).first()[0]
+    table = encode_words(words.where(F.col("n") >= F.lit(limit)), vocabulary).toArrow()
     return dict(zip(table["word"].to_pylist(), table["ids"].to_pylist(), strict=True))
 
 
