@@ -124,6 +124,8 @@ def with_proofs(rows: DataFrame, group_col: str, order_col: str, leaf_col: str =
         rows[f"`{order_col}`"].alias("order"),
         rows[f"`{leaf_col}`"].alias("digest"),
     )
+    # Written first: dealing by range reads its input twice, and rows are hashed once.
+    leaves = stage(leaves, rows.sparkSession, "merkle-digests")
     levels = _levels(_with_places(leaves, ["order", "digest"], "merkle-leaves"))
     subroots = _tops(levels).select(F.lit("").alias("tree"), F.col("tree").alias("group"), "digest")
     upper = _levels(_with_places(subroots, ["group"], "merkle-subroots"))
