@@ -535,6 +535,15 @@ def new_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The part of a run's outputs that is written last.
 REPORT = "report"
+# The column of each output whose sum the report gives, to be compared with what
+# the next system has loaded.
+CONTROL_COLUMNS = {
+    "future": "Txn_Count_Future",
+    "recent": "Txn_Count_Recent",
+    "attributes": "Total_Txn",
+    "segments": "Months_Showed_Up",
+    "detail": "Txn_Count",
+}
 
 
 def customer_attributes(spark: SparkSession, data_dir: str, config: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -553,15 +562,14 @@ def segment_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read_csv(spark, plan.segments, sinks.new_run_dir(spark, "segments"))
 
 
-def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str, config: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The whole monthly job, extracts to five CSV outputs kept at `out_dir`;
-    returns the rows and columns of each.
+def write_outputs(plan: RetentionPlan, out_dir: str) -> DataFrame:
+    """Write the five outputs of a monthly run as CSV, kept at `out_dir`; returns
+    the rows, columns and control total (see `CONTROL_COLUMNS`) of each.
 
     A run writes into a folder of its own there and its report last. Readers ask
     `latest_outputs` for the newest complete run, so the five outputs replace
     earlier ones together, and a run that stops halfway changes nothing."""
-    panel, months = staged_panel(spark, data_dir, config)
-    plan = RetentionPlan(panel, months, config)
+    spark = plan.panel.sparkSession
     outputs = {
         "future": plan.future,
         "recent": plan.recent,
@@ -573,14 +581,21 @@ def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str, config: Reten
     rows = []
     for name, df in outputs.items():
         sinks.write_csv(df, f"{run}/{name}")
-        # The count runs on the executors; only one number per output returns.
+        # The sums run on the executors; two numbers per output return.
         written = spark.read.options(**sinks.CSV_OPTIONS).csv(f"{run}/{name}")
-        rows.append((name, written.count(), len(written.columns)))
-    report = spark.createDataFrame(rows, "Output string, Rows bigint, Columns int")
+        total = F.coalesce(F.sum(F.col(CONTROL_COLUMNS[name]).cast("long")), F.lit(0))
+        rows.append((name, *written.agg(F.count(F.lit(1)), F.lit(len(written.columns)), total).first()))
+    report = spark.createDataFrame(rows, "Output string, Rows bigint, Columns int, Control_Total bigint")
     report.coalesce(1).write.parquet(f"{run}/{REPORT}")
     return spark.read.parquet(f"{run}/{REPORT}")
 
 
+def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str, config: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The whole monthly job, from the stacked extracts in `data_dir` to the five
+    outputs of `write_outputs`."""
+    return write_outputs(retention_plan(spark, data_dir, config), out_dir)
+
+
 def latest_outputs(spark: SparkSession, out_dir: str) -> str | None:
     """Folder of the newest complete run of `run_pipeline`, if any."""
     return sinks.latest_version(spark, out_dir, last_part=REPORT)
@@ -589,7 +604,7 @@ def latest_outputs(spark: SparkSession, out_dir: str) -> str | None:
 def retention_outputs_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole job and report each written output's rows and columns.
     Without `out_dir`, the outputs go to a folder of this run."""
-    return run_pipeline(spark, data_dir, out_dir or sinks.new_run_dir(spark, "outputs"))
+    return run_pipeline(spark, data_dir, out_dir or sinks.new_run_dir(spark, "outputs")).drop("Control_Total")
 
 
 def resume_from_saved_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ with column and partition pruning (a history-only job reads only history
 partitions, a future-month slice reads one). A changed input gets a new key.
 Every writer has a folder of its own under that key, and readers take the first
 one that is complete, so they never see part of a panel and jobs that stage the
-same input at once do not disturb each other. The month list is read from the
-partition folders without a scan.
+same input at once do not disturb each other. The list of months is stored with
+the panel.
 """
 
 from __future__ import annotations
@@ -18,13 +18,17 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-from tagflow.config import DEFAULT_CONFIG, PANEL_COLUMNS, RetentionConfig
+from tagflow.config import COST_COLUMNS, COUNT_COLUMNS, DEFAULT_CONFIG, PANEL_COLUMNS, RetentionConfig
 from tagflow.operators import panel as P
 from tagflow.sources.sinks import shared_dir
 from tagflow.sources.tables import USAGE_TABLE, read_usage, table_path
 
+# A stored panel has its rows and its list of months side by side.
+PANEL, MONTHS = "panel", "months"
+PANEL_TYPES = {"First_Seen": "timestamp_ntz", "Month_Idx": "int"} | dict.fromkeys(COUNT_COLUMNS, "bigint") | dict.fromkeys(COST_COLUMNS, "decimal(18,2)")
+PANEL_SCHEMA = ", ".join(f"{c} {PANEL_TYPES.get(c, 'string')}" for c in PANEL_COLUMNS)
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -55,26 +59,23 @@ def _complete_copy(spark: SparkSession, store: str) -> str | None:
     if not fs.exists(p):
         return None
     copies = sorted(st.getPath().toString() for st in fs.listStatus(p))
-    return next((c for c in copies if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{c}/_SUCCESS"))), None)
+    return next((c for c in copies if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{c}/{PANEL}/_SUCCESS"))), None)
+
 
+def write_panel(panel: DataFrame, months: P.MonthCatalog, path: str) -> None:
+    """Store a panel with its list of months at `path`, the rows last.
 
-def _months_in(spark: SparkSession, root: str) -> tuple:
-    fs, p, _ = _fs(spark, root)
-    months = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("Month="):
-            months.append(name.split("=", 1)[1])
-    return tuple(sorted(months))
+    The list also has months that no row belongs to, such as that of a file with
+    only a header."""
+    spark = panel.sparkSession
+    spark.createDataFrame([(m,) for m in months.months], "Month string").coalesce(1).write.mode("error").parquet(f"{path}/{MONTHS}")
+    panel.hint("rebalance", "Month").write.mode("error").partitionBy("Month").parquet(f"{path}/{PANEL}")
 
 
-def _read(spark: SparkSession, root: str) -> DataFrame:
-    inferred = spark.read.parquet(root).schema
-    fields = [
-        T.StructField(f.name, T.StringType() if f.name == "Month" else f.dataType, True)
-        for f in inferred.fields
-    ]
-    return spark.read.schema(T.StructType(fields)).parquet(root).select(*PANEL_COLUMNS)
+def read_panel(spark: SparkSession, path: str) -> tuple[DataFrame, P.MonthCatalog]:
+    """The panel and the months that `write_panel` stored."""
+    panel = spark.read.schema(PANEL_SCHEMA).parquet(f"{path}/{PANEL}").select(*PANEL_COLUMNS)
+    return panel, P.month_catalog_from_months(spark.read.parquet(f"{path}/{MONTHS}"))
 
 
 def staged_panel(
@@ -92,8 +93,6 @@ def staged_panel(
     if root is None:
         usage = read_usage(spark, data_dir)
         months = P.month_catalog(usage)
-        panel = P.stamp_panel(usage, months, config).hint("rebalance", "Month")
-        panel.write.mode("error").partitionBy("Month").parquet(f"{store}/{uuid.uuid4().hex}")
+        write_panel(P.stamp_panel(usage, months, config), months, f"{store}/{uuid.uuid4().hex}")
         root = _complete_copy(spark, store)
-    months = P.MonthCatalog(_months_in(spark, root))
-    return _read(spark, root), months
+    return read_panel(spark, root)

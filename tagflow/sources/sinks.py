@@ -145,9 +145,11 @@ def latest_version(spark: SparkSession, place: str, last_part: str = "") -> str
 
 
 def replace_table(df: DataFrame, place: str) -> DataFrame:
-    """Write `df` as the new content of the table at `place` and read it back."""
-    df.write.mode("error").parquet(new_version(place))
-    return read_latest(df.sparkSession, place)
+    """Write `df` as the new content of the table at `place` and read back what was
+    written, also if another job replaces it meanwhile."""
+    version = new_version(place)
+    df.write.mode("error").parquet(version)
+    return df.sparkSession.read.parquet(version)
 
 
 def read_latest(spark: SparkSession, place: str) -> DataFrame:

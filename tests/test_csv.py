@@ -1,16 +1,19 @@
 """Extract files as text: binding by name, header checks, round trips."""
 
+import csv
 import os
+import random
 import tempfile
 
 import pytest
 
 from tagflow.config import ATTRIBUTE_COLUMNS
 from tagflow.jobs.common import write_and_read_csv
-from tagflow.jobs.csv_load import load_csv_folder
+from tagflow.jobs.csv_load import latest_panel, load_csv_folder, run_csv_folder
+from tagflow.jobs.retention import latest_outputs
 from tagflow.operators import panel as P
 from tagflow.sources.csv_extracts import file_names, scan_monthly_csv
-from tagflow.sources.sinks import COMPRESSION_CONF, read_latest
+from tagflow.sources.sinks import COMPRESSION_CONF, CSV_OPTIONS
 
 HEADER = (
     "Tag_ID,First_Seen,Last_Seen,Txn_Count,Txn_Cost,Workday_Txn_Count,Workday_Txn_Cost,Peak_Txn_Count,"
@@ -91,7 +94,8 @@ def test_folder_load(spark):
     _write(folder, "cust_month_summary_2016-9_o1.csv", HEADER, [_row("007", 5, "1.50", awkward), _row("NA", "", "")])
     _write(folder, "cust_month_summary_2016-10_o1.csv", HEADER, [])
     for _ in range(2):
-        panel = load_csv_folder(spark, folder, table)
+        panel, months = load_csv_folder(spark, folder, table)
+    assert months.months == ("201609", "201610")
     rows = {r["Tag_ID"]: r for r in panel.collect()}
     assert panel.count() == 2 and rows["007"]["Vehicle_Type"] == ' a, "b"\nNA '
     assert rows["NA"]["Txn_Count"] is None and rows["NA"]["Txn_Cost"] is None
@@ -99,4 +103,42 @@ def test_folder_load(spark):
         _write(folder, f"cust_month_summary_2016-{n}_o1.csv", HEADER.replace("Trip_Cost", "Txn_Cost"), [])
     with pytest.raises(ValueError, match="2016-11.*2016-12"):
         load_csv_folder(spark, folder, table)
-    assert read_latest(spark, table).count() == 2
+    assert latest_panel(spark, table)[0].count() == 2
+
+
+def test_many_tasks_read_one_file(spark):
+    """Made-up remarks full of quotes and line breaks, in blocks of a few lines."""
+    rng = random.Random(8)
+    folder, cols = tempfile.mkdtemp(), [*HEADER.split(","), "Remarks"]
+    remark = lambda: "".join(rng.choices(['"', "\n", "\r\n", ",", "a b", "é", "\n\n"], k=rng.randint(0, 9)))
+    rows = [[*_row(f"{i:04d}", i, "1.50").split(","), remark() if i % 3 else "a" * 900 + "\n" + "b" * 900] for i in range(300)]
+    names = ("cust_month_summary_2016-9_o1.csv", "cust_month_summary_2016-10_o1.csv")
+    for name, end in zip(names, ("\n", "\r\n")):
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            csv.writer(f, lineterminator=end).writerows([cols, *rows])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        usage = scan_monthly_csv(spark, folder, null_tokens=("",))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for name in names:
+        found = usage.where(usage.source_file == name).collect()
+        assert {(r.Tag_ID, r.Txn_Count, r.Remarks) for r in found} == {(r[0], int(r[3]), r[-1] or None) for r in rows} and len(found) == len(rows)
+
+
+def test_outputs_from_a_folder_with_an_empty_month(spark):
+    """Tag 1 has two months of history, tag 2 one; December has no rows yet."""
+    folder, place = tempfile.mkdtemp(), tempfile.mkdtemp()
+    _write(folder, "cust_month_summary_2016-10_o1.csv", HEADER, [_row("1", 5, "1.50"), _row("2", 30, "9.00", "Truck")])
+    _write(folder, "cust_month_summary_2016-11_o1.csv", HEADER, [_row("1", 7, "2.50")])
+    _write(folder, "cust_month_summary_2016-12_o1.csv", HEADER, [])
+    report = {r.Output: tuple(r)[1:] for r in run_csv_folder(spark, folder, place).collect()}
+    assert report == {"future": (0, 4, 0), "recent": (1, 4, 7), "attributes": (2, 15, 42), "segments": (2, 6, 3), "detail": (3, 43, 42)}
+    attributes = spark.read.options(**CSV_OPTIONS).csv(f"{latest_outputs(spark, f'{place}/outputs')}/attributes").collect()
+    assert {(r.Tag_ID, r.Retained, r.Txn_Count_Recent) for r in attributes} == {("1", "NO", "7"), ("2", "NO", "0")}
+    # The month's rows come: they are the future now, and the earlier outputs are replaced.
+    _write(folder, "cust_month_summary_2016-12_o1.csv", HEADER, [_row("2", 3, "1.00", "Truck")])
+    report = {r.Output: tuple(r)[1:] for r in run_csv_folder(spark, folder, place).collect()}
+    assert report["future"] == (1, 4, 3) and report["attributes"] == (2, 15, 42)
+    attributes = spark.read.options(**CSV_OPTIONS).csv(f"{latest_outputs(spark, f'{place}/outputs')}/attributes").collect()
+    assert {(r.Tag_ID, r.Retained) for r in attributes} == {("1", "NO"), ("2", "YES")}
