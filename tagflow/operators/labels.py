@@ -23,7 +23,7 @@ def attach_month(customers: DataFrame, month_rows: DataFrame, suffix: str) -> Da
     rows = month_rows.withColumns(filled).groupBy("Tag_ID", cost, count).agg(F.count(F.lit(1)).alias("__n"))
     if COPIES not in customers.columns:
         customers = customers.withColumn(COPIES, F.lit(1).cast("long"))
-    joined = spread_left_join(customers, rows, "Tag_ID").withColumns(filled)
+    joined = spread_left_join(customers, rows, "Tag_ID", right_copies="__n").withColumns(filled)
     return joined.withColumn(COPIES, F.col(COPIES) * F.coalesce("__n", F.lit(1))).drop("__n")
 
 

@@ -9,25 +9,32 @@ from tagflow.operators.split import test_rows as expected_test_rows
 from tagflow.operators.split import train_test_flag
 
 
+def joined_rows(df):
+    """Each pair as often as both sides' copies say."""
+    counts = Counter()
+    for r in df.collect():
+        counts[r.k, r.l, r.r] += r.copies * (r.n or 1)
+    return counts
+
+
 def test_spread_join_equals_join(spark):
-    left = spark.createDataFrame([("hot", i) for i in range(40)] + [("a", 1), ("b", 2), (None, 3)], "k string, l int")
-    right = spark.createDataFrame([("hot", i) for i in range(30)] + [("a", 10), ("a", 11), (None, 9)], "k string, r int")
-    joined = spread_left_join(left, right, "k", piece_rows=7)
-    rows = lambda df: Counter(map(tuple, df.select("k", "l", "r").collect()))
-    assert rows(joined) == rows(left.join(right, "k", "left"))
-
-
-def test_hot_key_is_joined_in_pieces(spark):
-    left = spark.range(60).select(F.lit("hot").alias("k"), F.col("id").alias("l"))
-    right = spark.range(50).select(F.lit("hot").alias("k"), F.col("id").alias("r"))
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        tasks = spread_left_join(left, right, "k", piece_rows=5).groupBy(F.spark_partition_id()).count().collect()
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert sum(r["count"] for r in tasks) == 3000 and len(tasks) > 1 and max(r["count"] for r in tasks) < 2000
+    left = spark.createDataFrame([("hot", i, i % 3 * 20 + 1) for i in range(40)] + [("a", 1, 1), ("b", 2, 90), (None, 3, 2)], "k string, l int, copies long")
+    right = spark.createDataFrame([("hot", i, i % 4 * 9 + 1) for i in range(30)] + [("a", 10, 1), ("a", 11, 50), (None, 9, 1)], "k string, r int, n long")
+    joined = spread_left_join(left, right, "k", "n", piece_rows=7, task_rows=500)
+    assert joined.columns == ["k", "l", "copies", "r", "n"]
+    assert joined_rows(joined) == joined_rows(left.join(right, "k", "left"))
+    assert spread_left_join(left.limit(0), right, "k", "n").count() == 0
+    assert joined_rows(spread_left_join(left, right.limit(0), "k", "n")) == joined_rows(left.join(right.limit(0), "k", "left"))
+
+
+def test_hot_key_is_written_by_many_tasks(spark):
+    """With the session's own settings, which merge small inputs into few tasks."""
+    left = spark.createDataFrame([("hot", i, 1) for i in range(60)] + [("hot", 99, 440)], "k string, l int, copies long")
+    right = spark.createDataFrame([("hot", i, 2) for i in range(200)], "k string, r int, n long")
+    joined = spread_left_join(left, right, "k", "n", piece_rows=20, task_rows=10_000)
+    written = expand_copies(joined.withColumn("copies", F.col("copies") * F.col("n")))
+    tasks = [r["count"] for r in written.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 500 * 400 and len(tasks) >= 15 and max(tasks) < 25_000
 
 
 def test_split_counts_copies(spark):
