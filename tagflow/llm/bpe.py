@@ -4,9 +4,11 @@ The transducer's states are tokens: being in a state means that its token was
 the last one chosen. An arc leads to another token only if merging the bytes of
 both would give the same two, and a sequence in which every step is such an arc
 is the encoding; there is exactly one. Arcs are worked out when first needed and
-kept. The encoder takes the longest token that an arc allows; when the bytes
-ahead show that no way leads on, it undoes that choice and never comes back to
-the same end, so a piece takes time in proportion to its length.
+kept. In a short piece the encoder takes the longest token that an arc allows; when
+the bytes ahead show that no way leads on, it undoes that choice and never comes
+back to the same end. In a long one it follows the encodings of all beginnings that
+a later token could still build on, and gives out the tokens that these share. So
+the lookahead is bounded, and time is in proportion to length.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import batched
 
 import numpy as np
@@ -34,8 +37,11 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Unicode white space, as a character class.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# Words and arcs that a task keeps; beyond that they are made anew.
+# Words and arcs that a worker keeps from before and has met since; of the words,
+# those met again stay.
 MAX_KEPT = 300_000
+# Bytes of a piece that is encoded in one go.
+SHORT_PIECE = 256
 
 
 def read_ranks(path: str) -> bytes:
@@ -61,8 +67,12 @@ class Transducer:
         self.ranks = ranks
         # Length of the longest token that begins with some four bytes.
         self.longest: dict[bytes, int] = {}
+        # The same for tokens that end with them.
+        self.longest_before: dict[bytes, int] = {}
         for token in ranks:
             self.longest[token[:4]] = max(len(token), self.longest.get(token[:4], 0))
+            self.longest_before[token[-4:]] = max(len(token), self.longest_before.get(token[-4:], 0))
+        self.reach = max(map(len, ranks))
         self.edges: dict[tuple[bytes, int], list[tuple[bytes, float]]] = {}
         self.arcs: dict[tuple[bytes, bytes], bool] = {}
 
@@ -105,6 +115,8 @@ class Transducer:
         ranks, arcs, longest = self.ranks, self.arcs, self.longest
         if piece in ranks:
             return [ranks[piece]]
+        if len(piece) > SHORT_PIECE:
+            return [ranks[token] for token in self.stream(piece)]
         held: list[bytes] = []  # tokens up to `at`
         dead: set[int] = set()  # ends from which no way leads on
         at, before, reach, end = 0, b"", 0, len(piece)
@@ -132,6 +144,43 @@ class Transducer:
                 raise ValueError("the vocabulary lacks a token for a byte")
         return [ranks[token] for token in held]
 
+    def stream(self, piece: bytes) -> Iterator[bytes]:
+        """The tokens of a long piece, each once no byte to come can change it.
+
+        A token that is still to come begins at most `reach` bytes back. What the
+        encodings up to each of these places have in common is settled."""
+        last, settled = {0: b""}, 0  # the last token of the encoding up to each place
+
+        def tokens(begin: int, end: int) -> list[bytes]:
+            found = []
+            while end > begin:
+                found.append(last[end])
+                end -= len(last[end])
+            return found[::-1]
+
+        for end in range(1, len(piece) + 1):
+            longest = self.longest_before.get(piece[max(0, end - 4) : end], 3)
+            for begin in range(max(settled, end - longest), end):
+                token = piece[begin:end]
+                if token in self.ranks:
+                    before = last[begin]
+                    allowed = self.arcs.get((before, token))
+                    if allowed or allowed is None and self._arc(before, token):
+                        last[end] = token
+                        break
+            else:
+                raise ValueError("the vocabulary lacks a token for a byte")
+            if end % (2 * self.reach) == 0:
+                open_at = set(range(max(settled, end - self.reach), end + 1))
+                while len(open_at) > 1:
+                    latest = max(open_at)
+                    open_at.remove(latest)
+                    open_at.add(latest - len(last[latest]))
+                common = open_at.pop()
+                yield from tokens(settled, common)
+                last, settled = {k: t for k, t in last.items() if k >= common}, common
+        yield from tokens(settled, len(piece))
+
 
 class Encoder(dict):
     """Encodes texts. Maps each word met, with the space before it, to its ids
@@ -139,18 +188,24 @@ class Encoder(dict):
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
+        self.met_before: dict[str, bytes] = {}
         self.transducer = Transducer(ranks)
         self.pieces = regex.compile(SPLIT_PATTERN).findall
         self.words = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+").findall
 
     def __missing__(self, word: str) -> bytes:
-        pieces = self.pieces(word)
-        if len(pieces) == 1:
-            ids = array("I", self.transducer.encode(word.encode())).tobytes()
-        else:
-            ids = b"".join([self[piece] for piece in pieces])
+        ids = self.met_before.get(word)
+        if ids is None:
+            # Letters are one piece, with or without the space before them.
+            letters = word.isascii() and word.removeprefix(" ").isalpha()
+            pieces = [word] if letters else self.pieces(word)
+            if len(pieces) == 1:
+                ids = array("I", self.transducer.encode(word.encode())).tobytes()
+            else:
+                ids = b"".join([self[piece] for piece in pieces])
         if len(word) < 64:
-            if len(self) > MAX_KEPT:
+            if len(self) >= MAX_KEPT:
+                self.met_before = dict(self)
                 self.clear()
             self[word] = ids
         return ids
@@ -159,6 +214,13 @@ class Encoder(dict):
         return np.frombuffer(b"".join(map(self.__getitem__, self.words(text))), np.uint32)
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(content: bytes) -> Encoder:
+    """The encoder of a rank file's content. A worker that runs several tasks keeps
+    it, with the words it has met."""
+    return Encoder(parse_ranks(content))
+
+
 def decode_stream(ids: Iterable[int], tokens: dict[int, bytes], run: int = 4096) -> Iterator[str]:
     """Text of a stream of ids, as it becomes complete.
 
@@ -177,7 +239,7 @@ def with_token_ids(docs: DataFrame, vocabulary: str, text_col: str = "text", kee
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
     def open_task():
-        encoder = Encoder(parse_ranks(ranks.value))
+        encoder = worker_encoder(ranks.value)
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             ids = [encoder.encode(t or "") for t in texts.to_pylist()]
@@ -196,8 +258,8 @@ def encoding_digests(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
     fields = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("ids_sha256", T.StringType()), T.StructField("decoded_sha256", T.StringType())])
 
     def open_task():
-        by_bytes = parse_ranks(ranks.value)
-        encoder, tokens = Encoder(by_bytes), {i: t for t, i in by_bytes.items()}
+        encoder = worker_encoder(ranks.value)
+        tokens = {i: t for t, i in encoder.transducer.ranks.items()}
 
         def compute(texts: pa.Array) -> list[pa.Array]:
             rows = []

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagflow.llm.arrow import with_text_columns
-from tagflow.llm.bpe import Encoder, parse_ranks, read_ranks, vocabulary_path
+from tagflow.llm.bpe import read_ranks, vocabulary_path, worker_encoder
 from tagflow.sources.sinks import stage
 from tagflow.sources.tables import read_table
 
@@ -23,7 +23,7 @@ def with_token_count(docs: DataFrame, vocabulary: str, text_col: str = "text", k
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
     def open_task():
-        encoder = Encoder(parse_ranks(ranks.value))
+        encoder = worker_encoder(ranks.value)
         return lambda texts: [pa.array([len(encoder.encode(t or "")) for t in texts.to_pylist()], pa.int64())]
 
     return with_text_columns(docs, text_col, T.StructType([T.StructField("n_tokens", T.LongType())]), open_task, keep)

@@ -26,6 +26,29 @@ def test_same_ids_as_library_and_round_trip():
         assert "".join(bpe.decode_stream(ids, tokens, run=1)) == text
 
 
+def test_long_pieces_are_settled_on_the_way():
+    by_bytes = ranks()
+    library = tiktoken.Encoding("ranks", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=by_bytes, special_tokens={})
+    encoder = bpe.Encoder(by_bytes)
+    rng = random.Random(6)
+    for letters in ("ab", "aeinrst", "abcdefghijklmnopqrstuvwxyz", "éüß", "the"):
+        word = "".join(rng.choices(letters, k=3000))
+        assert encoder.encode(word).tolist() == library.encode_ordinary(word)
+        # Tokens far from the end stay, whatever follows.
+        one, other = (b"".join(encoder.transducer.stream((word + tail).encode())) for tail in ("x", "ing"))
+        assert one[:-1] == other[:-3] == word.encode()
+        first = next(encoder.transducer.stream((word + "zz").encode()))
+        assert by_bytes[first] == library.encode_ordinary(word)[0]
+
+
+def test_frequent_words_are_kept(monkeypatch):
+    monkeypatch.setattr(bpe, "MAX_KEPT", 3)
+    encoder = bpe.Encoder(ranks())
+    texts = ["a b c d e f a b", "g a h", "a i j k a", ""] * 2
+    assert [encoder.encode(t).tolist() for t in texts] == [bpe.Encoder(ranks()).encode(t).tolist() for t in texts]
+    assert len(encoder) <= 3 and len(encoder.met_before) <= 3
+
+
 def test_decoder_keeps_incomplete_characters():
     assert list(bpe.decode_stream([0, 1, 2], {0: b"a\xf0\x9f", 1: b"\x99", 2: b"\x82b"}, run=1)) == ["a", "", "🙂b", ""]
     assert "".join(bpe.decode_stream([0], {0: b"\xe7\x8c"})) == "�"
