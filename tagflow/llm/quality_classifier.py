@@ -57,7 +57,7 @@ def measures(text: str) -> tuple[dict[str, float], dict[str, float]]:
         "marks": sum(c for s, c in shapes.items() if not any(map(str.isalnum, s))) / n,
         "ended_words": sum(c for s, c in shapes.items() if not s[-1].isalnum()) / max(10, n),
     }
-    return found, {s[:12]: c / n for s, c in shapes.items()}
+    return found, {s: c / n for s, c in shapes.items()}
 
 
 def votes(found: dict[str, float]) -> str:

@@ -151,6 +151,11 @@ def _spans_of(text: Column, kind: str, limits: dict[int, float]) -> Column:
     return F.when(text.rlike(_pattern(kind)), let(_matches(text, kind), placed).cast(none)).otherwise(F.array().cast(none))
 
 
+def _spans(text: Column, limits: dict[int, float]) -> Column:
+    """Spans of all kinds, by start and then by kind."""
+    return F.array_sort(F.concat(*[_spans_of(text, kind, limits) for kind in KINDS]))
+
+
 def find_secrets(docs: DataFrame, text_col: str = "text", limits: dict[int, float] | None = None) -> DataFrame:
     """`docs` with secrets: structs of kind, start and end (exclusive), by start
     and then by kind.
@@ -160,27 +165,26 @@ def find_secrets(docs: DataFrame, text_col: str = "text", limits: dict[int, floa
     documents when not given. A column named secrets is replaced.
     """
     limits = dismissal_limits(docs, text_col) if limits is None else limits
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    spans = F.array_sort(F.concat(*[_spans_of(text, kind, limits) for kind in KINDS]))
+    spans = _spans(F.coalesce(F.col(text_col), F.lit("")), limits)
     return docs.withColumn("secrets", F.transform(spans, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))))
 
 
 def redact(docs: DataFrame, text_col: str = "text", mask: str = "[SECRET]") -> DataFrame:
-    """`docs` with every secret in the text replaced by `mask`; all else stays."""
-    limits = dismissal_limits(docs, text_col)
-    for kind in KINDS:
-        docs = docs.withColumn(text_col, _masked(F.col(text_col), kind, limits, mask))
-    return docs
+    """`docs` with every secret in the text replaced by `mask`; all else stays.
+    Secrets that overlap are masked as one, from the first start to the last end."""
+    limits, text = dismissal_limits(docs, text_col), F.col(text_col)
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
+    def step(done: Column, span: Column) -> Column:
+        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        parts = F.when(span["start"] < done["at"], done["parts"]).otherwise(F.concat(done["parts"], F.array(before, F.lit(mask))))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
 
-def _masked(text: Column, kind: str, limits: dict[int, float], mask: str) -> Column:
-    fits = _fits(kind, limits)
-
-    def joined(matches: Column) -> Column:
-        parts = F.transform(matches, lambda m: F.concat(m["gap"], F.when(fits(m), F.lit(mask)).otherwise(m["text"])))
-        return F.concat(F.array_join(parts, ""), F.element_at(F.split(text, _pattern(kind), -1), -1))
+    def masked(spans: Column) -> Column:
+        joined = F.aggregate(spans, start, step, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
+        return F.when(F.size(spans) > 0, joined).otherwise(text)
 
-    return F.when(text.rlike(_pattern(kind)), let(_matches(text, kind), joined)).otherwise(text)
+    return docs.withColumn(text_col, let(_spans(text, limits), masked))
 
 
 def _of_kind(kind: str) -> Column:

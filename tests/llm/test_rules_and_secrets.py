@@ -83,6 +83,13 @@ def test_secrets(spark):
     assert secrets.redact(docs.limit(0)).count() == 0
 
 
+def test_overlapping_secrets_are_masked_whole(spark):
+    """The key and the token are made up for this test."""
+    rows = [("x a8Fk29xLq0ZpW7nB3vTytoken=abcdef1 y", 1), ("é token=abcdefg" + "0f" * 12, 2), ("token=abcdef;AKIA" + "Q7" * 8, 3), (None, 4), ("", 5)]
+    docs = spark.createDataFrame(rows, "text string, secrets int")
+    assert [tuple(r) for r in secrets.redact(docs).collect()] == [("x [SECRET] y", 1), ("é [SECRET]", 2), ("[SECRET];[SECRET]", 3), (None, 4), ("", 5)]
+
+
 def test_random_keys_in_paths_and_in_capitals(spark):
     """The keys below are drawn at random for this test."""
     rng = random.Random(3)

@@ -52,3 +52,9 @@ def test_quality_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, prose * 2, 0.0), (1, prose * 2, 0.0), (None, prose, 0.0), (2, None, 0.0)], "doc_id int, text string, score double")
     assert quality_classifier.classify(docs).count() == 4 and quality_classifier.classify(docs.limit(0)).count() == 0
     assert quality_classifier.keep_good(docs).columns == docs.columns
+
+
+def test_all_word_shapes_count():
+    """Two addresses, made up for this test, that begin alike."""
+    _, shapes = quality_classifier.measures("https://a.example.org/one-1 https://a.example.org/Two word 7")
+    assert sum(shapes.values()) == 1 and len(shapes) == 4
