@@ -35,12 +35,13 @@ def _letters() -> np.ndarray:
 def ngram_buckets(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every n-gram of the texts in order, and where each text's
     begin. N-grams are runs of 1 to 3 lower-case characters, where a run of
-    non-letters counts as one space; those of spaces only are left out."""
+    non-letters counts as one space, and every text has one at each end; n-grams of
+    spaces only are left out."""
     lowered = [t.lower() if t else "" for t in texts.to_pylist()]
-    codes = np.frombuffer(" ".join([*lowered, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    text = np.repeat(np.arange(len(lowered)), [len(t) + 1 for t in lowered])
+    codes = np.frombuffer("".join([f" {t} " for t in lowered]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    text = np.repeat(np.arange(len(lowered)), [len(t) + 2 for t in lowered])
     codes = np.where(letters[codes], codes, 0)
-    used = np.concatenate(([True], (codes[1:] != 0) | (codes[:-1] != 0)))
+    used = np.concatenate(([True], (codes[1:] != 0) | (codes[:-1] != 0) | (text[1:] != text[:-1])))
     codes, text = codes[used].astype(np.uint64), text[used]
     grams, owners = [], []
     key = np.zeros(len(codes), np.uint64)

@@ -1,6 +1,7 @@
 """Language identification and the quality classifier, by accuracy on
 documents they did not learn from and by hand-made cases."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tagflow.llm import language_id, quality_classifier
@@ -58,3 +59,11 @@ def test_all_word_shapes_count():
     """Two addresses, made up for this test, that begin alike."""
     _, shapes = quality_classifier.measures("https://a.example.org/one-1 https://a.example.org/Two word 7")
     assert sum(shapes.values()) == 1 and len(shapes) == 4
+
+
+def test_ngrams_do_not_depend_on_the_batch():
+    letters, texts = language_id._letters(), [" the dog", "the dog", "", None, " ", "é!", "!é "]
+    grams, at = language_id.ngram_buckets(pa.array(texts), letters)
+    together = [grams[a:b].tolist() for a, b in zip(at, at[1:])]
+    assert together == [language_id.ngram_buckets(pa.array([t], pa.string()), letters)[0].tolist() for t in texts]
+    assert together[0] == together[1] and together[5] == together[6] and together[2:5] == [[], [], []]
