@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tagflow.jobs.common import retention_plan
 from tagflow.operators import panel as P
+from tagflow.sources import sinks
 from tagflow.sources.tables import read_usage
 
 # Relative error target of the HyperLogLog++ distinct counts.
@@ -96,3 +97,34 @@ def sample_tags(panel: DataFrame, fraction: float = 0.01, seed: int = 42) -> Dat
 def sampled_customer_panel(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible one-percent sample of customers with all their rows."""
     return sample_tags(retention_plan(spark, data_dir).panel, fraction, seed)
+
+
+# Registers of a tag sketch, as a power of two: an error of about 0.8 %.
+SKETCH_SIZE = 14
+
+
+def add_tag_sketches(usage: DataFrame, table: str) -> None:
+    """Add a small summary of the tags of each month in `usage` to those stored at
+    `table`. Summaries are united when read, so a delivery needs only its own rows,
+    and rows that are delivered again change nothing."""
+    rows = P.with_month(usage).groupBy("Month").agg(F.hll_sketch_agg("Tag_ID", SKETCH_SIZE).alias("tags"))
+    rows.write.mode("append").parquet(table)
+
+
+def tags_by_month_range(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct tags of every range of months, from stored summaries."""
+    months = sketches.groupBy("Month").agg(F.hll_union_agg("tags").alias("tags"))
+    # Each month goes to the ranges that begin with it or earlier, then the
+    # summaries are united along the way: no range reads another's months again.
+    begins = months.agg(F.array_sort(F.collect_list("Month"))).first()[0]
+    spread = months.select(F.explode(F.filter(F.lit(begins).cast("array<string>"), lambda m: m <= F.col("Month"))).alias("From_Month"), F.col("Month").alias("To_Month"), "tags")
+    along = Window.partitionBy("From_Month").orderBy("To_Month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return spread.select("From_Month", "To_Month", F.hll_sketch_estimate(F.hll_union_agg("tags").over(along)).alias("Approx_Tags"))
+
+
+def active_tags_by_month_range(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Distinct tags seen over any range of months, from summaries kept at `table`;
+    without one, in a folder of this run."""
+    table = table or sinks.new_run_dir(spark, "tag-sketches")
+    add_tag_sketches(read_usage(spark, data_dir), table)
+    return tags_by_month_range(spark.read.parquet(table))

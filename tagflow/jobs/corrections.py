@@ -25,14 +25,15 @@ KEY = ["Tag_ID", "Month", "Vehicle_Type"]
 CORRECTED = ("Txn_Count", "Txn_Cost", "Peak_Txn_Count")
 
 
-def latest_corrections(restatements: DataFrame) -> DataFrame:
+def latest_rows(restatements: DataFrame) -> DataFrame:
     """One correction per key: the latest received, ties to the larger id."""
     best = F.max(F.struct("received_at", "restatement_id", *CORRECTED)).alias("c")
-    return restatements.groupBy(*KEY).agg(best).select(
-        *KEY,
-        F.col("c.restatement_id").alias("restatement_id"),
-        *[F.col(f"c.{m}").alias(f"new_{m}") for m in CORRECTED],
-    )
+    return restatements.groupBy(*KEY).agg(best).select(*KEY, "c.*")
+
+
+def latest_corrections(restatements: DataFrame) -> DataFrame:
+    """The latest correction of each key, its measures named `new_...`."""
+    return latest_rows(restatements).select(*KEY, "restatement_id", *[F.col(m).alias(f"new_{m}") for m in CORRECTED])
 
 
 def apply_corrections(panel: DataFrame, corrections: DataFrame) -> DataFrame:

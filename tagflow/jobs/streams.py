@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.config import PANEL_COLUMNS
-from tagflow.jobs.corrections import apply_corrections
+from tagflow.jobs.corrections import apply_corrections, latest_rows
+from tagflow.jobs.transactions import TRANSACTION_TABLE, TRIP_GAP_MINUTES
 from tagflow.sources import sinks
 from tagflow.sources.panel_store import staged_panel
-from tagflow.sources.tables import read_extract_log
+from tagflow.sources.tables import RESTATEMENT_TABLE, read_extract_log, read_restatements, read_table
 from tagflow.streaming import usage as SU
-from tagflow.streaming.changelog import changelog_sink, read_latest, run_available
+from tagflow.streaming.changelog import changelog_sink, compacted_sink, read_latest, read_log, run_available
+from tagflow.streaming.trips import TRIP_COLUMNS, closed_trips, join_trips, single_reads
 
 
 def _aggregate_stream(spark: SparkSession, data_dir: str, run_dir: str | None, name: str, build, keys: list[str]) -> DataFrame:
@@ -84,44 +85,41 @@ def streaming_panel_ingest(spark: SparkSession, data_dir: str, run_dir: str | No
     return out.select(*SU.STREAM_PANEL_COLUMNS)
 
 
-def restatement_upsert_sink(spark: SparkSession, base: str, store: str, panel_table: str):
-    """foreachBatch function applying arriving corrections to the stored
-    panel: the batch is added to the correction store (idempotently, by
-    batch id), then every month it touches is rebuilt from the original
-    panel and all corrections so far, so the latest correction of a key wins
-    whatever the arrival order."""
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/__batch={batch_id:012d}")
-        months = [r["Month"] for r in batch.select("Month").distinct().collect()]
-        if not months:
-            return
-        corrections = spark.read.parquet(store).drop("__batch").where(F.col("Month").isin(months))
-        original = spark.read.parquet(base).withColumn("Month", F.col("Month").cast("string"))
-        original = original.where(F.col("Month").isin(months))
-        rebuilt = apply_corrections(original.select(*PANEL_COLUMNS), corrections)
-        (
-            rebuilt.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("Month")
-            .parquet(panel_table)
-        )
-
-    return upsert
-
-
 def streaming_restatement_upserts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Corrections read as a stream and upserted into the stored panel."""
+    """Corrections read as a stream and upserted into the stored panel.
+
+    Each batch goes to a change log beside the panel, whose rows stay as they are;
+    reading the panel applies the latest correction of each key. So a batch costs
+    what it holds, not the months it touches."""
     panel, _ = staged_panel(spark, data_dir)
     run = run_dir or sinks.new_run_dir(spark, "stream-restatements")
-    base, store, table = f"{run}/original", f"{run}/corrections", f"{run}/panel"
-    if not sinks.path_exists(spark, f"{run}/checkpoint"):
-        panel.write.mode("overwrite").partitionBy("Month").parquet(base)
-        spark.read.parquet(base).withColumns(
-            {"Restated": F.lit(False), "Restatement_Id": F.lit(None).cast("long")}
-        ).write.mode("overwrite").partitionBy("Month").parquet(table)
-    stream = SU.read_stream(spark, data_dir, "usage_restatements")
-    run_available(stream, f"{run}/checkpoint", sink=restatement_upsert_sink(spark, base, store, table), output_mode="append")
-    out = spark.read.parquet(table).withColumn("Month", F.col("Month").cast("string"))
-    return out.select(*PANEL_COLUMNS, "Restated", "Restatement_Id")
-
+    stream = SU.read_stream(spark, data_dir, RESTATEMENT_TABLE)
+    run_available(stream, f"{run}/checkpoint", sink=compacted_sink(f"{run}/corrections", latest_rows), output_mode="append")
+    log = read_log(spark, f"{run}/corrections")
+    return apply_corrections(panel, read_restatements(spark, data_dir).limit(0) if log is None else log)
+
+
+def trip_log_sink(run: str, gap_minutes: int):
+    """foreachBatch function that adds a batch's trips to the log of `run`, and
+    writes the trips that have closed since to its table."""
+    join = lambda trips: join_trips(trips, gap_minutes)
+    add = compacted_sink(f"{run}/log", join)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        add(join(single_reads(batch)), batch_id)
+        so_far = join(read_log(batch.sparkSession, f"{run}/log"))
+        closed_trips(so_far, gap_minutes).select(*TRIP_COLUMNS).write.parquet(sinks.new_version(f"{run}/closed"))
+
+    return write
+
+
+def streaming_toll_trips(spark: SparkSession, data_dir: str, run_dir: str | None = None, gap_minutes: int = TRIP_GAP_MINUTES, files_per_batch: int | None = None) -> DataFrame:
+    """Toll reads grouped into trips as they stream in. After every batch the trips
+    closed by then are written, late reads included; returns all trips once the
+    available reads are used up."""
+    run = run_dir or sinks.new_run_dir(spark, "stream-trips")
+    stream = SU.read_stream(spark, data_dir, TRANSACTION_TABLE, files_per_batch)
+    run_available(stream, f"{run}/checkpoint", sink=trip_log_sink(run, gap_minutes), output_mode="append")
+    log = read_log(spark, f"{run}/log")
+    log = single_reads(read_table(spark, data_dir, TRANSACTION_TABLE).limit(0)) if log is None else log
+    return join_trips(log, gap_minutes).select(*TRIP_COLUMNS)

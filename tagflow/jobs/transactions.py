@@ -11,6 +11,7 @@ from tagflow.config import PLACEHOLDER_TAG, USAGE_COLUMNS
 from tagflow.functions.bins import peak_bin
 from tagflow.functions.dates import utc_time, year_month
 from tagflow.jobs.common import retention_plan
+from tagflow.operators.replacements import with_charged_tag
 from tagflow.sources import sinks
 from tagflow.sources.tables import read_table
 
@@ -170,3 +171,19 @@ def peak_band_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags whose extracts report another peak band than their transactions."""
     plan = retention_plan(spark, data_dir)
     return compare_peak_bands(plan.history, read_table(spark, data_dir, TRANSACTION_TABLE), plan.months.history)
+
+
+def toll_statements(transactions: DataFrame, replacements: DataFrame) -> DataFrame:
+    """Reads and tolls per charged tag and month; `Moved_Txns` were made on a tag
+    that had been replaced. Every read is charged once."""
+    charged = with_charged_tag(with_times(transactions).select("Tag_ID", "Month", "read_at", "toll"), replacements)
+    return charged.groupBy("Charged_Tag_ID", "Month").agg(
+        F.count(F.lit(1)).alias("Txn_Count"),
+        _tolls(F.lit(True)).alias("Tolls"),
+        F.count_if(F.col("Charged_Tag_ID") != F.col("Tag_ID")).alias("Moved_Txns"),
+    )
+
+
+def monthly_toll_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tolls to bill per month, charged to the tag that was valid at each read."""
+    return toll_statements(read_table(spark, data_dir, TRANSACTION_TABLE), read_table(spark, data_dir, "tag_replacements"))

@@ -1,6 +1,7 @@
 """Streaming jobs over files arriving in several batches, with a restart:
 the final results equal the batch results, with nothing counted twice."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from usage_rows import usage_df, usage_row
 from tagflow.streaming import usage as SU
-from tagflow.streaming.changelog import changelog_sink, read_latest, run_available
+from tagflow.jobs.corrections import latest_rows
+from tagflow.streaming.changelog import changelog_sink, compacted_sink, read_latest, read_log, run_available
 
 
 def _landing(spark):
@@ -70,3 +72,16 @@ def test_new_tag_counts_match_batch(spark):
     assert got == exp
     assert sum(v[0] for v in got.values()) == 6
     assert F is not None
+
+
+def test_log_of_corrections_is_summed_up(spark, tmp_path):
+    """A later batch may bring an older correction, and a batch may be replayed."""
+    log, schema = str(tmp_path), "restatement_id long, Tag_ID string, Month string, Vehicle_Type string, Txn_Count long, Txn_Cost decimal(18,2), Peak_Txn_Count long, received_at timestamp"
+    at = lambda day: dt.datetime(2017, 1, day)
+    rows = [(i, f"t{i % 3}", "201609", "Car", i, None, None, at(20 - i)) for i in range(8)]
+    assert read_log(spark, log) is None
+    add = compacted_sink(log, latest_rows, every=3)
+    for batch_id in (0, 1, 2, 2, 3, 4, 5, 5, 6, 7):
+        add(spark.createDataFrame(rows[batch_id : batch_id + 1], schema), batch_id)
+    assert read_log(spark, log).count() == 5  # a summary of three tags, and two batches
+    assert {(r.Tag_ID, r.restatement_id) for r in latest_rows(read_log(spark, log)).collect()} == {("t0", 0), ("t1", 1), ("t2", 2)}
