@@ -18,6 +18,7 @@ import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,10 @@ from tagflow.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
 # Words in the table, and the longest of them in characters.
-TABLE_WORDS = 400_000
+TABLE_WORDS = 200_000
 TABLE_WORD_LENGTH = 48
 # Words that a task counts before it passes the counts on.
-COUNTED_WORDS = 500_000
+COUNTED_WORDS = 200_000
 # Unicode white space, as a character class.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+")
@@ -71,7 +72,9 @@ class Splitter:
         return [word for k, part in enumerate(self.cut(text)) for word in ([part] if k % 2 else _WORDS.findall(part))]
 
 
+@lru_cache(maxsize=1)
 def open_tokenizer(vocabulary: str) -> Tokenizer:
+    """The tokenizer of a file's content; a worker opens it once for all its tasks."""
     # Tasks are the parallel part; one thread each.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(vocabulary)
