@@ -115,6 +115,14 @@ def test_main_text(spark):
     assert found.count() == len(rows) and text == {**{i: f"story {i} of {i * 7}" for i in range(4)}, 9: "Té onetwo three end", 10: "", 11: "", 12: "text"}
 
 
+def test_article_text_with_names_of_its_own():
+    """Inside an article an author's class names and link targets remove nothing."""
+    kept = "<header><h1>Title</h1></header><p class='related-work'>one<div class='search-results-note'>two</div><h2 id='share'>three</h2><p id='menu'>four"
+    dropped = "<div class='share-buttons x'>a</div><section id='comments'><p>b</section><ul role='navigation'><li>c</ul><div class='Related'>d</div><aside>e</aside>"
+    page = f"<header>site</header><article>{kept}{dropped}<p>five</article><div class='related-work'>more</div>"
+    assert main_text.read_page(page)[0] == "Title one two three four five"
+
+
 def test_main_text_of_a_large_host(spark, monkeypatch):
     """A notice on few pages is found however many lots the host is dealt into."""
     notice = "This shop is closed on all public holidays of the year"
