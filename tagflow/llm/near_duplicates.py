@@ -1,13 +1,14 @@
 """Near-duplicate join of documents by the Jaccard similarity of their word
 shingles.
 
-A MinHash LSH forest proposes candidates: each tree labels a text with a
-sequence of minimum hashes, and texts below one node of the tree share a label
-prefix. Prefixes are shortened from the full label until a pair at the
-threshold shares a node in some tree with the target probability. Texts that
-share nodes form candidate sets; inside these every pair is verified exactly
-in blocks of bounded size, so no pair is written out and none is skipped,
-however large a family of copies is.
+Minimum hashes propose candidates: each of several trees labels a text with a
+sequence of them, and texts whose labels begin alike share a node. One level of
+each tree is used, the longest beginning with which a pair at the threshold shares
+a node in some tree with the target probability; stopping at longer ones for texts
+that have closer matches would lose their links at the threshold. Texts that share
+nodes form candidate sets, dealt into blocks of bounded size. Blocks with a node in
+common are compared exactly, so no pair is written out and none is skipped, however
+large a family of copies is.
 """
 
 from __future__ import annotations
@@ -29,8 +30,12 @@ THRESHOLD = 0.8
 TREES = 32
 LABEL = 12
 RECALL = 0.999
-# Texts compared with each other in one block; larger sets take several.
+# Texts of one block, and shingles in them; larger sets take several blocks.
 BLOCK_TEXTS = 2048
+BLOCK_SHINGLES = 2_000_000
+# A text with more than one in this many of all rows as copies is a hot one; there
+# are fewer of them than this number.
+HOT_SHARE = 1000
 WHITE_SPACE = b"\x09\x0a\x0b\x0c\x0d\x20"
 
 
@@ -79,20 +84,21 @@ def _forest_nodes(shingles: np.ndarray, begins: np.ndarray, trees: int, depth: i
 
 
 def forest(docs: DataFrame, id_cols: list[str], text_col: str, threshold: float, trees: int, recall: float) -> DataFrame:
-    """Per document: its id columns, a key of its words (null without words) and its
-    nodes, one for each tree."""
+    """Per document: its id columns, a key of its words (null without words), its
+    nodes, one for each tree, and its number of shingles."""
     depth = prefix_length(threshold, trees, LABEL, recall)
-    fields = T.StructType([T.StructField("text_key", T.LongType()), T.StructField("nodes", T.ArrayType(T.LongType(), False))])
+    fields = T.StructType([T.StructField("text_key", T.LongType()), T.StructField("nodes", T.ArrayType(T.LongType(), False)), T.StructField("size", T.LongType())])
 
     def open_task():
         def compute(texts: pa.Array) -> list[pa.Array]:
             shingles, begins, keys = shingles_of(texts)
-            wordless = np.diff(begins) == 0
+            sizes = np.diff(begins)
+            wordless = sizes == 0
             if wordless.all():
-                return [pa.nulls(len(texts), pa.int64()), pa.array([[]] * len(texts), pa.list_(pa.int64()))]
+                return [pa.nulls(len(texts), pa.int64()), pa.array([[]] * len(texts), pa.list_(pa.int64())), pa.array(sizes)]
             nodes = _forest_nodes(shingles, begins, trees, depth)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * trees), pa.array(nodes.ravel().view(np.int64)))
-            return [pa.array(keys.view(np.int64), mask=wordless), lists]
+            return [pa.array(keys.view(np.int64), mask=wordless), lists, pa.array(sizes)]
 
         return compute
 
@@ -195,6 +201,46 @@ def near_duplicate_classes(
     return _classified(docs, id_col, text_col, threshold, trees, recall).select(F.col("doc").alias(id_col), F.col("first.doc").alias("class_id"), "n_links")
 
 
+def _join_hot(rows: DataFrame, groups: DataFrame, key: str, count: str, total: int) -> DataFrame:
+    """Inner join of rows with the table of their groups, which has the number of rows
+    of each. Groups with a large share of all rows are few and go to every task."""
+    hot = groups.where(F.col(count) * HOT_SHARE > total)
+    cold = rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(groups.where(F.col(count) * HOT_SHARE <= total), key)
+    return rows.join(F.broadcast(hot), key).unionByName(cold)
+
+
+def _blocks_to_compare(sets: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Per text of a candidate set (text_id): its block and each block to compare it
+    with (other), its own among them.
+
+    Texts with one node in the first tree are mostly similar, so they share a block, or
+    take blocks of their own if they are too many for one; the remaining blocks hold
+    several such groups. Two blocks are compared if a node has texts in both.
+    """
+    spark = sets.sparkSession
+    count = F.count(F.lit(1))
+    blocks = F.ceil(F.greatest(count / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).cast("long")
+    texts = sets.withColumnRenamed("node", "text_id").join(distinct.select("text_id", "size", F.get("nodes", F.lit(0)).alias("first_node")), "text_id")
+    texts = stage(texts, spark, "candidates")
+    total = texts.count()
+    per_set = stage(texts.groupBy("root").agg(count.alias("n"), blocks.alias("blocks")), spark, "set-sizes")
+    whole = _join_hot(texts.select("text_id", "root"), per_set.where("blocks <= 1"), "root", "n", total).select("text_id", F.col("root").alias("block"), F.col("root").alias("other"))
+    large = per_set.where("blocks > 1")
+    if large.isEmpty():
+        return whole
+
+    texts = _join_hot(texts, large, "root", "n", total).drop("n")
+    per_node = stage(texts.groupBy("first_node").agg(count.alias("n"), blocks.alias("own_blocks")), spark, "node-sizes")
+    own = F.xxhash64("first_node", F.pmod(F.xxhash64("text_id"), "own_blocks"))
+    shared = F.xxhash64("root", F.pmod("first_node", "blocks"))
+    dealt = _join_hot(texts, per_node, "first_node", "n", total).select("text_id", F.when(F.col("own_blocks") > 1, own).otherwise(shared).alias("block"))
+    dealt = stage(dealt, spark, "blocks")
+    present = dealt.join(distinct.select("text_id", "nodes"), "text_id").select("block", F.explode("nodes").alias("node")).distinct()
+    present = stage(present, spark, "blocks-of-nodes")
+    pairs = present.join(present.select("node", F.col("block").alias("other")), "node").select("block", "other").distinct()
+    return whole.unionByName(dealt.join(pairs, "block").select("text_id", "block", "other"))
+
+
 def _classified(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD, trees: int = TREES, recall: float = RECALL
 ) -> DataFrame:
@@ -205,7 +251,7 @@ def _classified(
     keyed = stage(forest(texts, ["doc", "body"], "text", threshold, trees, recall), spark, "forest")
     # Exact copies count once from here on; the first of them stands for all.
     distinct = keyed.where("text_key IS NOT NULL").groupBy(F.col("text_key").alias("text_id")).agg(
-        F.min(F.struct("doc", "body")).alias("first"), F.count(F.lit(1)).alias("copies"), F.min_by("nodes", "doc").alias("nodes")
+        F.min(F.struct("doc", "body")).alias("first"), F.count(F.lit(1)).alias("copies"), F.min_by("nodes", "doc").alias("nodes"), F.min("size").alias("size")
     )
     distinct = stage(distinct, spark, "distinct-texts")
 
@@ -214,20 +260,10 @@ def _classified(
     proposed = placed.join(heads, "node").select(F.col("text_id").alias("a"), F.col("head").alias("b"))
     sets = stage(connected_classes(proposed), spark, "candidate-sets")
 
-    # Deal each candidate set into blocks; a text goes to every pair of blocks
-    # that holds its own.
-    blocks = sets.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).cast("int").alias("blocks"))
-    dealt = (
-        sets.join(blocks, "root")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-        .select(F.col("node").alias("text_id"), "root", "blocks", "block")
-        .join(distinct.select("text_id", "copies", "first.doc", "first.body"), "text_id")
-    )
-    bodies = texts.join(dealt, ["doc", "body"]).dropDuplicates(["text_id"])
-    pairs = bodies.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "root", F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"), "block", "text_id", "copies", "text"
-    )
-    verified = pairs.groupBy("root", "block_a", "block_b").applyInPandas(
+    dealt = _blocks_to_compare(sets, distinct).join(distinct.select("text_id", "copies", "first.doc", "first.body"), "text_id")
+    bodies = texts.join(dealt, ["doc", "body"]).dropDuplicates(["text_id", "other"])
+    pairs = bodies.select(F.least("block", "other").alias("block_a"), F.greatest("block", "other").alias("block_b"), "block", "text_id", "copies", "text")
+    verified = pairs.groupBy("block_a", "block_b").applyInPandas(
         lambda pdf: _verify(pdf, threshold), "text_id long, links long, root long"
     )
     verified = stage(verified, spark, "verified")
@@ -239,11 +275,12 @@ def _classified(
         distinct.select("text_id", "first", "copies")
         .join(counts, "text_id", "left")
         .join(found.join(heads, "root"), "text_id", "left")
-        .select(F.col("text_id").alias("text_key"), F.coalesce("head", "first").alias("first"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    )
-    return keyed.select("doc", "body", "text_key").join(classes, "text_key", "left").select(
-        "doc", "body", F.coalesce("first", F.struct("doc", "body")).alias("first"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
+        .select(F.col("text_id").alias("text_key"), F.coalesce("head", "first").alias("first"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "copies")
     )
+    rows, classes = keyed.select("doc", "body", "text_key"), stage(classes, spark, "classes")
+    worded = _join_hot(rows.where("text_key IS NOT NULL"), classes, "text_key", "copies", keyed.count()).select("doc", "body", "first", "n_links")
+    alone = rows.where("text_key IS NULL").select("doc", "body", F.struct("doc", "body").alias("first"), F.lit(0).cast("long").alias("n_links"))
+    return worded.unionByName(alone)
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:

@@ -38,11 +38,28 @@ def test_classes_and_links(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id int, text string")
     expected = by_hand(rows)
     assert {r.doc_id: (r.class_id, r.n_links) for r in N.near_duplicate_classes(docs).collect()} == expected
-    # A family larger than a block is compared block by block.
-    monkeypatch.setattr(N, "BLOCK_TEXTS", 3)
+    # A family larger than a block is compared block by block, also where no group
+    # is large enough to go to every task.
+    for name, value in (("BLOCK_TEXTS", 3), ("HOT_SHARE", 2), ("BLOCK_SHINGLES", 300)):
+        monkeypatch.setattr(N, name, value)
     assert {r.doc_id: (r.class_id, r.n_links) for r in N.near_duplicate_classes(docs).collect()} == expected
 
 
+def test_only_blocks_with_a_common_node_are_compared(spark, monkeypatch):
+    """Six texts in one candidate set: 1 to 3 meet in node 10, 4 to 6 in node 20, and
+    3 and 4 in node 30."""
+    monkeypatch.setattr(N, "BLOCK_TEXTS", 3)
+    nodes = {1: [10, 1], 2: [10, 2], 3: [10, 30], 4: [20, 30], 5: [20, 5], 6: [20, 6], 7: [40, 7], 8: [40, 6]}
+    sets = spark.createDataFrame([(i, 1) for i in nodes], "node long, root long")
+    found = N._blocks_to_compare(sets, spark.createDataFrame([(i, n, 9) for i, n in nodes.items()], "text_id long, nodes array<long>, size long")).collect()
+    block = {r.text_id: r.block for r in found}
+    met = {(r.text_id, r.other) for r in found}
+    assert len(met) == len(found)
+    for i, own in nodes.items():
+        expected = {block[j] for j in nodes if any(set(nodes[a]) & set(nodes[b]) for a in nodes for b in nodes if block[a] == block[i] and block[b] == block[j])}
+        assert {other for text, other in met if text == i} == expected and block[i] in expected
+
+
 def test_one_of_each_class_stays(spark):
     text = " ".join(map(str, range(50)))
     docs = spark.createDataFrame([(3, text, 1), (2, text, 2), (7, "alone here", 3), (None, text, 4), (8, None, 5), (9, None, 6)], "doc_id int, text string, links int")
