@@ -9,6 +9,9 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -101,13 +104,48 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/tagflow-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Folders staged inside each open `passing_stages` block, the innermost last.
+_passing: ContextVar[tuple[list[str], ...]] = ContextVar("passing", default=())
+
+
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables staged inside the block at its end, but for those from
+    `stage_last`; these go with the enclosing block, if there is one.
+
+    For steps whose result is written inside the block: nothing may read the other
+    tables afterwards.
+    """
+    made: list[str] = []
+    before = _passing.set((*_passing.get(), made))
+    try:
+        yield
+    finally:
+        _passing.reset(before)
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+
+
 def stage(df: DataFrame, spark: SparkSession, name: str, partition_by=None) -> DataFrame:
     """Write `df` as a Parquet table in the shared folder and read it back.
 
     Cuts the lineage so a lost executor recomputes from the staged table, not
     from the raw extracts.
     """
+    return _stage(df, spark, name, partition_by, _passing.get())
+
+
+def stage_last(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Like `stage`, for a table that outlives the `passing_stages` block around it."""
+    return _stage(df, spark, name, None, _passing.get()[:-1])
+
+
+def _stage(df: DataFrame, spark: SparkSession, name: str, partition_by, blocks: tuple[list[str], ...]) -> DataFrame:
     path = new_run_dir(spark, name)
+    if blocks:
+        blocks[-1].append(path)
     writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
