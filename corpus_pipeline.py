@@ -2,7 +2,8 @@
 
 Each stage works on the documents that the one before kept. What it returns is
 written as Parquet to the folder that the cluster shares and read again, so a
-lost executor repeats one stage at most.
+lost executor repeats one stage at most. Tables that a stage wrote on the way are
+removed when its result is written.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagflow.llm import bpe, decontamination, near_duplicates, quality_classifier, secrets
-from tagflow.sources.sinks import stage
+from tagflow.sources.sinks import passing_stages, stage_last
 from tagflow.sources.tables import read_table
 
 
@@ -52,5 +53,6 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
     docs = read_table(spark, data_dir, "documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, data_dir), spark, name.replace(" ", "-").lower())
+        with passing_stages(spark):
+            docs = stage_last(apply(spark, docs, data_dir), spark, name.replace(" ", "-").lower())
     return docs

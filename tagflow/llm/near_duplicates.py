@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tagflow.llm.arrow import fold_table, mix, text_buffer, window_hashes, with_text_columns, word_hashes
 from tagflow.operators.links import connected_classes
-from tagflow.sources.sinks import stage
+from tagflow.sources.sinks import passing_stages, stage, stage_last
 from tagflow.sources.tables import read_table
 
 SHINGLE = 5
@@ -241,14 +241,10 @@ def _blocks_to_compare(sets: DataFrame, distinct: DataFrame) -> DataFrame:
     return whole.unionByName(dealt.join(pairs, "block").select("text_id", "block", "other"))
 
 
-def _classified(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD, trees: int = TREES, recall: float = RECALL
-) -> DataFrame:
-    """Per row: doc and body (its id and a hash of its text), first (doc and body
-    of the first document of its class) and n_links."""
-    spark = docs.sparkSession
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("body"), F.col(text_col).alias("text"))
-    keyed = stage(forest(texts, ["doc", "body"], "text", threshold, trees, recall), spark, "forest")
+def _text_classes(texts: DataFrame, keyed: DataFrame, threshold: float) -> DataFrame:
+    """Per distinct text: its number of copies and of links, and the first document of
+    its class."""
+    spark = texts.sparkSession
     # Exact copies count once from here on; the first of them stands for all.
     distinct = keyed.where("text_key IS NOT NULL").groupBy(F.col("text_key").alias("text_id")).agg(
         F.min(F.struct("doc", "body")).alias("first"), F.count(F.lit(1)).alias("copies"), F.min_by("nodes", "doc").alias("nodes"), F.min("size").alias("size")
@@ -271,13 +267,25 @@ def _classified(
     found = connected_classes(verified.select(F.col("text_id").alias("a"), F.col("root").alias("b")))
     found = found.withColumnRenamed("node", "text_id")
     heads = found.join(distinct.select("text_id", "first"), "text_id").groupBy("root").agg(F.min("first").alias("head"))
-    classes = (
+    return (
         distinct.select("text_id", "first", "copies")
         .join(counts, "text_id", "left")
         .join(found.join(heads, "root"), "text_id", "left")
         .select(F.col("text_id").alias("text_key"), F.coalesce("head", "first").alias("first"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "copies")
     )
-    rows, classes = keyed.select("doc", "body", "text_key"), stage(classes, spark, "classes")
+
+
+def _classified(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD, trees: int = TREES, recall: float = RECALL
+) -> DataFrame:
+    """Per row: doc and body (its id and a hash of its text), first (doc and body
+    of the first document of its class) and n_links."""
+    spark = docs.sparkSession
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.xxhash64(text_col).alias("body"), F.col(text_col).alias("text"))
+    keyed = stage(forest(texts, ["doc", "body"], "text", threshold, trees, recall), spark, "forest")
+    with passing_stages(spark):
+        classes = stage_last(_text_classes(texts, keyed, threshold), spark, "classes")
+    rows = keyed.select("doc", "body", "text_key")
     worded = _join_hot(rows.where("text_key IS NOT NULL"), classes, "text_key", "copies", keyed.count()).select("doc", "body", "first", "n_links")
     alone = rows.where("text_key IS NULL").select("doc", "body", F.struct("doc", "body").alias("first"), F.lit(0).cast("long").alias("n_links"))
     return worded.unionByName(alone)
