@@ -296,3 +296,26 @@ REPEATED_TAG_MONTHS_SQL = PANEL_CTES.replace("WITH um AS", "WITH um0 AS (SELECT
     "Workday_Trip_Cost, Peak_Trip_Count, Peak_Trip_Cost, Vehicle_Type, Remarks, received_at)) = 1 AS Identical_Rows "
     "FROM um WHERE Tag_ID IS NOT NULL GROUP BY Tag_ID, Month HAVING COUNT(*) >= 2"
 )
+
+CUSTOMER_SURVIVAL_CURVES_SQL = PANEL_CTES + """
+, active AS (
+  SELECT Tag_ID, Month_Idx, N, sum(Txn_Count) AS txns, bool_or(New_Cust_Flag = 'Brand New') AS fresh
+  FROM panel WHERE Tag_ID IS NOT NULL GROUP BY ALL HAVING sum(Txn_Count) > 0
+), tags AS (
+  SELECT Tag_ID, max(Month_Idx) - min(Month_Idx) + 1 AS Tenure, max(Month_Idx) < max(N) - 1 AS gone,
+    arg_min(txns, Month_Idx) AS txns, CASE WHEN arg_min(fresh, Month_Idx) THEN 'Brand New' ELSE 'Existing' END AS Customer_Kind
+  FROM active GROUP BY Tag_ID
+), started AS (
+  SELECT *, CASE WHEN txns <= 5 THEN '1: Very Low' WHEN txns <= 10 THEN '2: Low' WHEN txns <= 15 THEN '3: Medium'
+    WHEN txns <= 25 THEN '4: High' WHEN txns <= 50 THEN '5: Very High' WHEN txns <= 10000 THEN '6: Ext High' END AS First_Usage_Bin
+  FROM tags
+), steps AS (
+  SELECT Customer_Kind, First_Usage_Bin, unnest(range(1, longest + 1))::int AS Tenure
+  FROM (SELECT Customer_Kind, First_Usage_Bin, max(Tenure) AS longest FROM started GROUP BY ALL)
+), counted AS (
+  SELECT s.Customer_Kind, s.First_Usage_Bin, s.Tenure, count(*) AS At_Risk, count(*) FILTER (c.gone AND c.Tenure = s.Tenure) AS Lost
+  FROM steps s JOIN started c ON c.Customer_Kind = s.Customer_Kind AND c.First_Usage_Bin IS NOT DISTINCT FROM s.First_Usage_Bin AND c.Tenure >= s.Tenure
+  GROUP BY ALL
+)
+SELECT *, product(1 - Lost / At_Risk) OVER (PARTITION BY Customer_Kind, First_Usage_Bin ORDER BY Tenure) AS Survival FROM counted
+"""
