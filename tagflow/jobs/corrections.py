@@ -9,10 +9,11 @@ either broadcasts it (when small) or splits the skewed panel partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.config import DEFAULT_CONFIG, PANEL_COLUMNS, RetentionConfig
+from tagflow.functions.periods import FILE_MONTH_PATTERN
 from tagflow.jobs.common import write_and_read_parquet
 from tagflow.operators import panel as P
 from tagflow.operators.summary import customer_summary as summarise
@@ -138,6 +139,19 @@ def read_panel_table(spark: SparkSession, table: str) -> DataFrame:
     return df.withColumn("Month_Idx", months.index(F.col("Month"))).select(*PANEL_COLUMNS)
 
 
+def rows_of_months(usage: DataFrame) -> dict[str, DataFrame]:
+    """The extract rows of each month, by how the names of its files begin.
+
+    There are a few beginnings for each month, and a filter on them reaches the scan,
+    which then skips other months."""
+    start = F.regexp_extract("source_file", FILE_MONTH_PATTERN, 0).alias("start")
+    starts: dict[str, Column] = {}
+    for month, name in P.with_month(usage).select("Month", start).distinct().orderBy("Month", "start").collect():
+        begins = F.col("source_file").startswith(name)
+        starts[month] = starts[month] | begins if month in starts else begins
+    return {month: usage.where(begins) for month, begins in starts.items()}
+
+
 def month_increment_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every delivered month into a fresh panel table one month at a
     time, newest first, loading one month twice to show a rerun adds
@@ -146,6 +160,7 @@ def month_increment_load(spark: SparkSession, data_dir: str) -> DataFrame:
     months = P.month_catalog(usage)
     table = f"{sinks.new_run_dir(spark, 'panel-table')}/panel"
     order = list(reversed(months.months)) + [months.months[0]]
+    rows = rows_of_months(usage)
     for m in order:
-        load_month(spark, usage, m, table)
+        load_month(spark, rows[m], m, table)
     return read_panel_table(spark, table)

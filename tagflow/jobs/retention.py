@@ -304,11 +304,11 @@ def future_by_tag(plan: RetentionPlan) -> DataFrame:
     )
 
 
-def weighted_pairs(plan: RetentionPlan) -> DataFrame:
-    """Summary pairs with `rows` (attribute rows after the future join) and
-    `retained` (those with future transactions)."""
-    fut = future_by_tag(plan)
-    return plan.banded.join(fut, "Tag_ID", "left").withColumns(
+def weighted_pairs(plan: RetentionPlan, customers: DataFrame | None = None) -> DataFrame:
+    """Summary pairs, or the `customers` given, with `rows` (attribute rows after the
+    future join) and `retained` (those with future transactions)."""
+    customers = plan.banded if customers is None else customers
+    return customers.join(future_by_tag(plan), "Tag_ID", "left").withColumns(
         {
             "rows": F.greatest(F.coalesce(F.col("f_rows"), F.lit(0)), F.lit(1)).cast("long"),
             "retained": F.coalesce(F.col("f_pos"), F.lit(0)).cast("long"),
@@ -364,10 +364,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention rate per value of each of the five segment attributes."""
     plan = retention_plan(spark, data_dir)
-    pairs = weighted_pairs(plan).join(
-        plan.attribute_base.select("Tag_ID", "Vehicle_Type", "Txn_Growth_Bin"), ["Tag_ID", "Vehicle_Type"]
-    )
-    stacked = pairs.select(
+    stacked = weighted_pairs(plan, plan.attribute_base).select(
         "rows",
         "retained",
         F.explode(

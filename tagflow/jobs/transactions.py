@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagflow.config import PLACEHOLDER_TAG, USAGE_COLUMNS
 from tagflow.functions.bins import peak_bin
 from tagflow.functions.dates import utc_time, year_month
-from tagflow.jobs.common import retention_plan
+from tagflow.jobs.common import retention_plan, write_and_read_parquet
 from tagflow.operators.replacements import with_charged_tag
 from tagflow.sources import sinks
 from tagflow.sources.tables import read_table
@@ -89,7 +89,9 @@ def usage_extract_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the monthly usage extracts from toll transactions. Each month is
     written as text under an extract's name, ready to be loaded into the panel;
     returns the rows of all months."""
-    rows = sinks.stage(usage_extract(read_table(spark, data_dir, TRANSACTION_TABLE)), spark, "usage-extract")
+    extract = usage_extract(read_table(spark, data_dir, TRANSACTION_TABLE))
+    # By month, so that each month's text reads its own rows only.
+    rows = write_and_read_parquet(spark, extract, sinks.new_run_dir(spark, "usage-extract"), partition_by=["Month"])
     folder = sinks.new_run_dir(spark, "extracts")
     for (month,) in rows.select("Month").distinct().orderBy("Month").collect():
         extract = rows.where(F.col("Month") == month).select(*USAGE_COLUMNS)
