@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tagflow.functions.dates import try_parse_first_seen
 from tagflow.jobs import quality, streams
 from tagflow.jobs.common import write_and_read_csv
+from tagflow.operators import panel as P
 from tagflow.sources.tables import USAGE_TABLE
 from usage_rows import usage_df, usage_row
 
@@ -22,6 +23,14 @@ def test_second_sixty_is_no_time(spark):
     assert [r[0] is None for r in texts.select(try_parse_first_seen(F.col("t"))).collect()] == [False, True]
 
 
+def test_dates_and_file_names_are_matched_a_few_times_a_row(spark, capsys):
+    usage = usage_df(spark, [usage_row("1", "201607", "Car", 1, 0, 1)])
+    months = P.MonthCatalog(("201607",), require_history=False)
+    P.stamp_panel(usage, months).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("regexp_extract") <= 2 and plan.lower().count("rlike") <= 6
+
+
 def test_first_seen_is_not_moved_by_the_time_zone(spark, tmp_path):
     rows = [usage_row("1", "201607", "Car", 1, 0, 1, first_seen=t) for t in ("2016-03-13 02:30:10", "2016-03-13 02:31:00")]
     usage_df(spark, rows).write.parquet(str(tmp_path / f"{USAGE_TABLE}.parquet"))
