@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from usage_rows import usage_df, usage_row
 from tagflow.operators import panel as P
+from tagflow.operators.trends import join_in_pieces
 from tagflow.plans.retention import RetentionPlan
 
 MONTHS = ["201609", "201610", "201611", "201612", "201701"]
@@ -52,3 +53,19 @@ def test_attribute_rows(plan):
     assert {r["Txn_Growth_Bin"] for r in m} == {"4: Slow Growth"}
     p = [r for r in att if r["Tag_ID"] == "P"]
     assert len(p) == 1 and p[0]["Retained"] == "NO"
+
+
+def test_no_task_joins_all_rows_of_a_large_tag(spark):
+    rows = spark.range(1000).select(F.when(F.col("id") < 900, "0").otherwise(F.col("id").cast("string")).alias("Tag_ID"), "id")
+    info = rows.groupBy("Tag_ID").agg(F.max("id").alias("last"))
+    whole = rows.join(info, "Tag_ID")
+    dealt = join_in_pieces(rows, info, piece_rows=50)
+    assert sorted(map(tuple, dealt.collect())) == sorted(map(tuple, whole.collect()))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tasks = join_in_pieces(rows, info, piece_rows=50).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert max(r["count"] for r in tasks) < 600
