@@ -481,9 +481,13 @@ def _recent_weights(plan: RetentionPlan) -> DataFrame:
 
 
 def weighted_attributes(plan: RetentionPlan) -> DataFrame:
-    """Flagged rows with `w`, the number of attribute rows each stands for after
-    the recent-month join (one per recent row of the tag, at least one)."""
-    return plan.flagged_copies.join(_recent_weights(plan), "Tag_ID", "left").withColumn(
+    """Segment, label and flag of the flagged rows with `w`, the number of attribute
+    rows they stand for after the recent-month join (one per recent row of the tag,
+    at least one). A tag's equal rows are summed before they are joined by tag, so
+    the placeholder tag sends a few rows only."""
+    columns = ["Tag_ID", *SEGMENT_COLUMNS, "Retained", "Train_Test_Flag"]
+    summed = plan.flagged_copies.groupBy(*columns).agg(F.sum("copies").alias("copies"))
+    return summed.join(_recent_weights(plan), "Tag_ID", "left").withColumn(
         "w", (F.col("copies") * F.greatest(F.coalesce(F.col("r_rows"), F.lit(0)), F.lit(1))).cast("long")
     )
 

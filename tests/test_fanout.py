@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from usage_rows import usage_df, usage_row
+from tagflow.jobs.retention import weighted_attributes
 from tagflow.operators import panel as P
 from tagflow.operators.trends import join_in_pieces
 from tagflow.plans.retention import RetentionPlan
@@ -69,3 +70,14 @@ def test_no_task_joins_all_rows_of_a_large_tag(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert max(r["count"] for r in tasks) < 600
+
+
+def test_rows_of_a_large_tag_are_summed_before_they_are_weighted(spark):
+    rows = [usage_row("0", m, "Car", i, 0, i, first_seen="2016-09-01 00:00:00") for m in MONTHS for i in range(40)]
+    usage = usage_df(spark, rows)
+    months = P.month_catalog(usage)
+    weighted = weighted_attributes(RetentionPlan(P.stamp_panel(usage, months), months)).collect()
+    # 40 future rows with 40 recent rows each, one future row without transactions.
+    assert sum(r["w"] for r in weighted) == 1600
+    assert sum(r["w"] for r in weighted if r["Retained"] == "NO") == 40
+    assert len(weighted) <= 4
