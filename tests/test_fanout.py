@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from usage_rows import usage_df, usage_row
 from tagflow.jobs.retention import weighted_attributes
 from tagflow.operators import panel as P
+from tagflow.operators.skew import expand_evenly
 from tagflow.operators.trends import join_in_pieces
 from tagflow.plans.retention import RetentionPlan
 
@@ -81,3 +82,11 @@ def test_rows_of_a_large_tag_are_summed_before_they_are_weighted(spark):
     assert sum(r["w"] for r in weighted) == 1600
     assert sum(r["w"] for r in weighted if r["Retained"] == "NO") == 40
     assert len(weighted) <= 4
+
+
+def test_copies_of_one_row_are_written_by_several_tasks(spark):
+    rows = spark.createDataFrame([("0", 1000), ("1", 1), ("2", 3)], "Tag_ID string, copies bigint")
+    out = expand_evenly(rows, task_rows=100)
+    assert out.columns == ["Tag_ID"]
+    assert {r["Tag_ID"]: r["count"] for r in out.groupBy("Tag_ID").count().collect()} == {"0": 1000, "1": 1, "2": 3}
+    assert out.select(F.spark_partition_id()).distinct().count() > 1
