@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from usage_rows import usage_df, usage_row
+from tagflow.config import ATTRIBUTE_COLUMNS
+from tagflow.jobs import history
 from tagflow.jobs.retention import weighted_attributes
 from tagflow.operators import panel as P
 from tagflow.operators.skew import expand_evenly
@@ -90,3 +92,17 @@ def test_copies_of_one_row_are_written_by_several_tasks(spark):
     assert out.columns == ["Tag_ID"]
     assert {r["Tag_ID"]: r["count"] for r in out.groupBy("Tag_ID").count().collect()} == {"0": 1000, "1": 1, "2": 3}
     assert out.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_snapshots_store_equal_rows_once(spark, tmp_path):
+    rows = [usage_row("0", m, "Car", 2, 0, 2, first_seen="2016-09-01 00:00:00") for m in MONTHS[:3] for _ in range(20)]
+    usage = usage_df(spark, rows)
+    months = P.month_catalog(usage)
+    panel, table = P.stamp_panel(usage, months), str(tmp_path / "snapshots")
+    history.write_snapshots(spark, panel, months, table)
+    last = history.read_snapshots(spark, table).where(F.col("As_Of_Month") == MONTHS[2]).select(*ATTRIBUTE_COLUMNS)
+    whole = RetentionPlan(panel, months).attributes
+    assert last.count() == 400
+    assert last.exceptAll(whole).isEmpty() and whole.exceptAll(last).isEmpty()
+    # One row each for the training and the test part.
+    assert spark.read.parquet(f"{table}/As_Of_Month={MONTHS[2]}").count() == 2
