@@ -8,6 +8,7 @@ from tagflow.functions.dates import try_parse_first_seen
 from tagflow.jobs import quality, streams
 from tagflow.jobs.common import write_and_read_csv
 from tagflow.operators import panel as P
+from tagflow.sources.csv_records import read_lines, records
 from tagflow.sources.tables import USAGE_TABLE
 from usage_rows import usage_df, usage_row
 
@@ -18,6 +19,21 @@ def test_csv_keeps_line_breaks(spark, tmp_path):
     assert sorted(map(tuple, write_and_read_csv(spark, df, str(tmp_path / "out")).collect()), key=lambda r: r[1]) == rows
 
 
+def test_lines_stay_where_they_are_read(spark, capsys):
+    # Small enough tables are broadcast anyway; large ones only if asked for.
+    texts = [("f", 0, "head"), ("f", 0, '1,"a'), ("f", 9, 'b"'), ("f", 9, "2,c")]
+    lines = read_lines(spark.createDataFrame(texts, "file string, block long, value string").coalesce(1)).localCheckpoint()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = records(lines)
+        found.explain()
+        assert sorted(r.value for r in found.collect()) == ['1,"a\nb"', "2,c"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_second_sixty_is_no_time(spark):
     texts = spark.createDataFrame([("2016-07-01 02:30:59",), ("2016-07-01 02:30:60",)], "t string")
     assert [r[0] is None for r in texts.select(try_parse_first_seen(F.col("t"))).collect()] == [False, True]
