@@ -123,6 +123,20 @@ def test_article_text_with_names_of_its_own():
     assert main_text.read_page(page)[0] == "Title one two three four five"
 
 
+def test_blocks_of_articles_that_the_host_repeats(spark):
+    """Articles stay whole; told apart is a notice among different texts that the host
+    shows elsewhere too, not an article published several times nor a shared quote."""
+    notice = "Readers may copy this page for any use but trade"
+    lead = "The old bridge was closed on Monday after the flood"
+    quote = "To be or not to be that is the question"
+    articles = [(f"story {i}", notice, f"end {i}") for i in range(4)] + [(lead, "It will open in May")] * 4 + [(f"quote {i}", quote) for i in range(4)]
+    rows = [(i, "".join(f"<p>{b}</p>" for b in blocks)) for i, blocks in enumerate(articles)]
+    rows = [(i, f"http://h.org/{i}", f"<article>{html}</article><div>{notice}</div><aside>{lead}</aside>") for i, html in rows]
+    found = main_text.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: " ".join(blocks) for i, blocks in enumerate(articles)}
+    assert {r.page_id: r.repeated for r in found} == {i: [notice] if i < 4 else [] for i in range(12)}
+
+
 def test_main_text_of_a_large_host(spark, monkeypatch):
     """A notice on few pages is found however many lots the host is dealt into."""
     notice = "This shop is closed on all public holidays of the year"
