@@ -66,10 +66,11 @@ def write_panel(panel: DataFrame, months: P.MonthCatalog, path: str) -> None:
     """Store a panel with its list of months at `path`, the rows last.
 
     The list also has months that no row belongs to, such as that of a file with
-    only a header."""
+    only a header. Each task writes the rows it has read, a file for each of their
+    months: a panel is too large to be shuffled only for fewer files."""
     spark = panel.sparkSession
     spark.createDataFrame([(m,) for m in months.months], "Month string").coalesce(1).write.mode("error").parquet(f"{path}/{MONTHS}")
-    panel.hint("rebalance", "Month").write.mode("error").partitionBy("Month").parquet(f"{path}/{PANEL}")
+    panel.write.mode("error").partitionBy("Month").parquet(f"{path}/{PANEL}")
 
 
 def read_panel(spark: SparkSession, path: str) -> tuple[DataFrame, P.MonthCatalog]:

@@ -1,10 +1,13 @@
-"""Removal of staged tables, and the retention classifier, which uses it."""
+"""Writing and removal of staged tables, and the retention classifier, which uses it."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagflow.config import SEGMENT_COLUMNS
 from tagflow.jobs import scoring
-from tagflow.sources.sinks import folder_names, passing_stages, shared_dir, stage, stage_last
+from tagflow.operators.panel import MonthCatalog
+from tagflow.sources.panel_store import PANEL, write_panel
+from tagflow.sources.sinks import folder_names, new_run_dir, passing_stages, shared_dir, stage, stage_last
 
 
 def test_only_results_outlive_their_block(spark):
@@ -21,6 +24,14 @@ def test_only_results_outlive_their_block(spark):
     assert runs() == {"passing-result"}
 
 
+def test_panel_rows_are_written_by_the_task_that_read_them(spark):
+    rows = spark.range(0, 400, 1, 4).select("id", F.spark_partition_id().alias("task"), F.concat(F.lit("20160"), F.col("id") % 2 + 1).alias("Month"))
+    path = new_run_dir(spark, "panel")
+    write_panel(rows, MonthCatalog(("201601", "201602")), path)
+    files = spark.read.parquet(f"{path}/{PANEL}").groupBy("_metadata.file_path").agg(F.count_distinct("task").alias("tasks"), F.count("id").alias("n"))
+    assert [(r.tasks, r.n) for r in files.collect()] == [(1, 50)] * 8
+
+
 def test_classifier_finds_the_attribute_that_decides(spark):
     """Retention follows the growth band; the other attributes say nothing."""
     last = SEGMENT_COLUMNS[-1] if SEGMENT_COLUMNS[-1] != "Months_Showed_Up" else SEGMENT_COLUMNS[0]
