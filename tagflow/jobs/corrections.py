@@ -39,7 +39,8 @@ def latest_corrections(restatements: DataFrame) -> DataFrame:
 
 def apply_corrections(panel: DataFrame, corrections: DataFrame) -> DataFrame:
     """Panel rows with the matching latest correction applied; adds
-    `Restated` and `Restatement_Id`. Row count is unchanged."""
+    `Restated` and `Restatement_Id`. Row count is unchanged. Panel columns that
+    the rows lack are left out."""
     joined = panel.join(latest_corrections(corrections), KEY, "left")
     out = joined.withColumns(
         {m: F.coalesce(F.col(f"new_{m}"), F.col(m)) for m in CORRECTED}
@@ -49,7 +50,7 @@ def apply_corrections(panel: DataFrame, corrections: DataFrame) -> DataFrame:
             "Restatement_Id": F.col("restatement_id"),
         }
     )
-    return out.select(*PANEL_COLUMNS, "Restated", "Restatement_Id")
+    return out.select(*[c for c in PANEL_COLUMNS if c in panel.columns], "Restated", "Restatement_Id")
 
 
 def unmatched_corrections(panel: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from compare import compare
 from tagflow.functions.rows import row_digest
 from tagflow.jobs import profiles, reconciliation, retention_sql, routes, tenure, training_set, transactions_sql
+from tagflow.operators import panel as P
 from tagflow.operators.quantiles import exact_quantiles
 from tagflow.sources.sinks import new_run_dir
 from usage_rows import usage_df, usage_row
@@ -85,6 +86,21 @@ def test_training_rows_know_nothing_later(spark):
     assert training_set.scores_due("201612") == dt.datetime(2017, 1, 16, tzinfo=dt.timezone.utc)
 
 
+def test_only_corrected_rows_are_set_apart(spark):
+    """Rows that come twice stay two, and rows without a tag or class match no correction."""
+    rows = [usage_row("A", m, "Car", 10, 1, 20) for m in ("201609", "201609", "201610")]
+    rows += [usage_row(None, "201609", "Car", 1, 0, 2), usage_row("A", "201609", None, 3, 0, 6), usage_row("B", "201609", "Car", None, 0, 2)]
+    usage = usage_df(spark, rows)
+    fixes = [(i, tag, "201609", "Car", 30 + i, None, None, None, dt.datetime(2016, 10, i)) for i, tag in [(1, "A"), (2, "A"), (3, None), (4, "Z")]]
+    corrections = spark.createDataFrame(fixes, CORRECTION)
+    settled, named = training_set.split_by_correction(P.stamp_panel(usage, P.month_catalog(usage), keep=("received_at",)), corrections)
+    assert [(r.Tag_ID, r.Month, r.Txn_Count) for r in named.collect()] == [("A", "201609", 10)] * 2
+    key = ("Tag_ID", "Month", "Vehicle_Type", "Txn_Count")
+    assert set(map(tuple, settled.select(*key).collect())) == {("A", "201610", "Car", 10), (None, "201609", "Car", 1), ("A", "201609", None, 3), ("B", "201609", "Car", None)}
+    found = training_set.write_training_set(usage, corrections, f"{new_run_dir(spark, 'training')}/rows").collect()
+    assert {(r.Tag_ID, r.Vehicle_Type): (r.Total_Txn, r.Months_Showed_Up, r.Retained) for r in found} == {("A", "Car"): (64, 2, "YES"), ("B", "Car"): (0, 1, "NO")}
+
+
 def test_profiles_of_clear_groups(spark):
     rng = random.Random(2)
     kinds = [(2.0, 0.1), (2.0, 0.9), (60.0, 0.5)]
