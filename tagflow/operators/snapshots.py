segment_drift_by_month: join each month's customers once, with fewer columns

Symptom: the rows that hold every customer for every month were shuffled for three joins and a grouping, with sums that only the slope needs.
Evidence: on 3,052,493 usage rows (0.10 GB) the query shuffled 513 MB and read 25,277,941 rows; 269 MB of it went into the last joins, whose largest task held 277 MB.
Fix: a tag's outcome comes from its next month by a window, not a join. Classes are counted by a window in the shuffle that the one remaining join needs, and slopes are reduced to three numbers before it.
Effect: at 1 GB of input CPU 1449 -> 1143 s, shuffle 5.75 -> 3.76 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 1.74 GB, longest task 31 -> 32 s, peak JVM execution memory of a task 705 -> 872 MB; at 6 GB of input CPU 7649 -> 5050 s, shuffle 34.76 -> 22.93 GB, spill 3.90 -> 0.00 GB, read 13.11 -> 10.42 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 1040 -> 1342 MB; with hot keys, at 1 GB of input CPU 1447 -> 1142 s, shuffle 5.70 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 1.73 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 705 -> 872 MB.

@@ -21,10 +21,10 @@ from tagflow.sources.sinks import stage
 
 
 def _as_of(states: DataFrame, keys: list[str], last: int) -> DataFrame:
-    """Each state for every month `k` up to which nothing newer is known."""
+    """Each state for every month `k` up to `until`, the last for which nothing newer is known."""
     following = F.lead("Month_Idx").over(Window.partitionBy(*keys).orderBy("Month_Idx"))
     held = states.withColumn("until", F.coalesce(following, F.lit(last))).where(F.col("Month_Idx") < last)
-    return held.withColumn("k", F.explode(F.sequence(F.col("Month_Idx") + 1, F.col("until")))).drop("until", "Month_Idx")
+    return held.withColumn("k", F.explode(F.sequence(F.col("Month_Idx") + 1, F.col("until")))).drop("Month_Idx")
 
 
 def customers_by_month(panel: DataFrame, months: MonthCatalog, config: RetentionConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -51,23 +51,33 @@ def customers_by_month(panel: DataFrame, months: MonthCatalog, config: Retention
     pair = ["Tag_ID", "Vehicle_Type"]
     sums = {"Months_Showed_Up": "c", "Total_Txn": "txns", "Total_Peak_Txns": "peak"}
     pairs = cells.where("Vehicle_Type IS NOT NULL").select(*pair, "Month_Idx", *[running(F.col(c), *pair).alias(name) for name, c in sums.items()])
-    pairs = with_bands(_as_of(pairs, pair, months.n - 1), config)
+    pairs = _as_of(pairs, pair, months.n - 1).drop("until")
 
-    tags = cells.groupBy("Tag_ID", "Month_Idx").agg(*[F.sum(c).cast("double").alias(c) for c in ("c", "known", "active", "txns")])
+    # No tag has many rows by now, so its sums and running totals can share one shuffle.
+    tags = cells.repartition("Tag_ID").groupBy("Tag_ID", "Month_Idx").agg(*[F.sum(c).cast("double").alias(c) for c in ("c", "known", "active", "txns")])
     tags = tags.join(F.broadcast(totals), "Month_Idx").withColumn("share", F.try_divide("txns", F.col("month_txns").cast("double")))
     # Place of a month's rows on the time axis, for a tag with one vehicle class.
     tags = tags.withColumn("x", running(F.col("c"), "Tag_ID") - F.col("c") / 2)
     c, x, y = F.col("c"), F.col("x"), F.coalesce("share", F.lit(0.0))
     terms = {"n": c, "sy": y, "sx": c * x, "sxx": c * x * x, "sxy": x * y, "months": F.lit(1), "unknown": F.when(F.col("share").isNull(), c).otherwise(c - F.col("known"))}
-    trends = _as_of(tags.select("Tag_ID", "Month_Idx", *[running(v, "Tag_ID").alias(name) for name, v in terms.items()]), ["Tag_ID"], months.n - 1)
-
-    classes = pairs.groupBy("Tag_ID", "k").agg(F.count(F.lit(1)).alias("classes"), F.count_if(F.col("Months_Showed_Up") >= config.min_trend_months).alias("eligible"))
+    # A state holds until the tag's next month, whose rows are the outcome then.
+    following = Window.partitionBy("Tag_ID").orderBy("Month_Idx")
+    outcome = {"rows": F.lead("c").over(following), "retained_rows": F.lead("active").over(following)}
+    totals_so_far = {name: running(v, "Tag_ID") for name, v in terms.items()}
     mean = F.col("sx") / F.col("n")
-    slope = (F.col("sxy") - mean * F.col("sy")) / (F.col("classes") * F.col("classes") * F.col("sy") * (F.col("sxx") - mean * F.col("sx")))
-    has_trend = (F.col("eligible") > 0) & (F.col("months") > 1) & (F.col("unknown") == 0) & (F.col("sy") != 0)
-    slopes = classes.join(trends, ["Tag_ID", "k"]).select("Tag_ID", "k", F.when(has_trend, slope).otherwise(config.missing_slope).alias("slope"))
-    outcome = tags.select("Tag_ID", F.col("Month_Idx").alias("k"), F.col("c").cast("long").alias("rows"), F.col("active").cast("long").alias("retained_rows"))
-    customers = pairs.join(slopes, ["Tag_ID", "k"]).join(outcome, ["Tag_ID", "k"], "left")
+    has_trend = (F.col("months") > 1) & (F.col("unknown") == 0) & (F.col("sy") != 0)
+    trends = tags.select("Tag_ID", "Month_Idx", *[v.alias(name) for name, v in (totals_so_far | outcome).items()]).select(
+        "Tag_ID", "Month_Idx", *outcome, "sy", F.when(has_trend, F.col("sxy") - mean * F.col("sy")).alias("rise"), (F.col("sxx") - mean * F.col("sx")).alias("spread")
+    )
+    trends = _as_of(trends, ["Tag_ID"], months.n - 1)
+    trends = trends.withColumns({name: F.when(F.col("k") == F.col("until"), F.col(name)).cast("long") for name in outcome}).drop("until")
+
+    tag_month = Window.partitionBy("Tag_ID", "k")
+    eligible = F.count_if(F.col("Months_Showed_Up") >= config.min_trend_months)
+    pairs = pairs.withColumns({"classes": F.count(F.lit(1)).over(tag_month), "eligible": eligible.over(tag_month)})
+    slope = F.col("rise") / (F.col("classes") * F.col("classes") * F.col("sy") * F.col("spread"))
+    fitted = F.when((F.col("eligible") > 0) & F.col("rise").isNotNull(), slope).otherwise(config.missing_slope)
+    customers = with_bands(pairs.join(trends, ["Tag_ID", "k"]).withColumn("slope", fitted), config)
     return customers.withColumn("Txn_Growth_Bin", growth_bin(F.col("slope"), config)).select(
         "k", "Tag_ID", *SEGMENT_COLUMNS, F.coalesce("rows", F.lit(1)).alias("rows"), F.coalesce("retained_rows", F.lit(0)).alias("retained_rows")
     )

@@ -37,3 +37,11 @@ def test_like_single_months(spark, data_root, source):
     expected = Counter(map(tuple, reduce(DataFrame.unionByName, single).collect()))
     assert Counter(map(tuple, customers_by_month(panel, months).select(*columns).collect())) == expected
     assert len({k for k, *_ in expected}) == months.n - 1
+
+
+def test_customers_and_trends_meet_once(spark):
+    """The rows per month of all customers are many: one join brings their trend and outcome."""
+    usage = by_hand(spark)
+    months = P.month_catalog(usage)
+    plan = customers_by_month(P.stamp_panel(usage, months), months)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner, ((Tag_ID") + plan.count("Join LeftOuter, ((Tag_ID") == 1, plan
