@@ -9,6 +9,7 @@ import pytest
 
 from tagflow.config import PANEL_COLUMNS, USAGE_COLUMNS
 from tagflow.jobs import approx, corrections, history, quality, retention, scoring, streams
+from tagflow.operators import panel as P
 from test_golden import golden_rows
 from usage_rows import month_file, usage_df, usage_row
 
@@ -175,6 +176,16 @@ def test_cleansed_panel(spark, tmp_path):
     assert out.count() == 4 and got == {("1", "Truck", 1, 0), ("1", "Truck", 2, 0), ("2", "Boat", 1, 1), ("3", None, 1, 3)}
 
 
+def test_rows_removed_from_cleansed_panel(spark):
+    """Rows without a tag that come twice are one missing tag and one repeat."""
+    blank, unknown = usage_row(" ", "201609", "Car", 1, 0, 1), usage_row(None, "201610", None, None, 0, 1)
+    rows = [usage_row("1", "201609", "Car", 1, 0, 1)] * 3 + [usage_row("1", "201609", "Car", 2, 0, 1), blank, blank, unknown, unknown, usage_row(None, "201610", None, 0, None, 1)]
+    usage = usage_df(spark, rows)
+    assert quality.removed_rows(usage, quality.cleanse_panel(usage, P.month_catalog(usage))) == (9, 4, 3)
+    tagged = usage.where("Tag_ID = '1'")
+    assert quality.removed_rows(tagged, tagged.distinct()) == (4, 2, 0)
+
+
 def test_late_supplement(spark, tmp_path):
     late = month_file("201610", "o00002")
     rows = [usage_row(tag, m, "Car", 10, 0, 1) for tag in "12" for m in ("201609", "201610", "201611", "201612")]
